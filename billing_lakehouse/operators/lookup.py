@@ -1,0 +1,45 @@
+"""Lookups that never add or remove fact rows, and size-checked broadcasts."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Reference tables (codes, providers, file manifests) stay far below this.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most
+    ``max_rows`` rows; beyond that it is returned unchanged and the join
+    shuffles (or adaptive execution picks a strategy from runtime sizes)."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def one_row_per_key(dim: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Reduce a lookup table to one deterministic row per key.
+
+    The smallest ``values`` tuple wins; this is a partial aggregation, so a
+    key repeated many times is combined before the shuffle.
+    """
+    picked = F.min(F.struct(*values)).alias("_pick")
+    present = functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return (dim.where(present)
+            .groupBy(*keys).agg(picked)
+            .select(*keys, *[F.col(f"_pick.{v}").alias(v) for v in values]))
+
+
+def left_lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str,
+                broadcast_limit: int | None = None) -> DataFrame:
+    """Left join to a lookup table that has at most one row per key.
+
+    With ``broadcast_limit`` the lookup is broadcast after a size check;
+    otherwise the planner chooses from the table statistics.
+    """
+    if broadcast_limit is not None:
+        dim = sized_broadcast(dim, broadcast_limit)
+    return fact.join(dim, on=on, how="left")
