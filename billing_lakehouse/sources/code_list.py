@@ -47,9 +47,11 @@ def scan_code_list(spark: SparkSession, path: str, code_column: str = "cpt_code"
 def code_descriptions(codes: DataFrame) -> DataFrame:
     """One ``(procedurecode, cpt_description, cpt_category)`` per listed code.
 
-    For a code listed twice the smaller description and its category win.
+    For a code listed twice the smaller description and its category win; a
+    missing description never beats a present one.
     """
-    pick = F.min(F.struct("procedure_description", "procedure_code_category")).alias("_p")
+    pick = F.min(F.struct(F.col("procedure_description").isNull().alias("_none"),
+                          "procedure_description", "procedure_code_category")).alias("_p")
     return (codes.where(F.col("procedurecode").isNotNull())
             .groupBy("procedurecode").agg(pick)
             .select("procedurecode",

@@ -1,0 +1,2 @@
+-- Exact distinct patients per hospital (the estimate must be within 5%).
+SELECT source_db, CAST(count(DISTINCT PatientID) AS DOUBLE) AS patients_estimate FROM billing_transactions GROUP BY 1
