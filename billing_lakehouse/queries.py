@@ -16,7 +16,11 @@ from .operators.keys import with_file_ordinal
 from .plans import claims as claim_plans
 from .plans import kpis, patients, reports
 from .plans.model import BillingModel
-from .sources.tables import table_path
+from .plans import audit, bronze
+from .session import warehouse_root
+from .sinks import csv_export, facts
+from .sinks.warehouse import Warehouse
+from .sources.tables import RAW_TABLES, read_tables, table_path
 
 
 def _model(spark: SparkSession, root: str) -> BillingModel:
@@ -276,3 +280,44 @@ def conformed_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def code_list_ordinals(spark: SparkSession, root: str) -> DataFrame:
     return with_file_ordinal(spark.read.parquet(table_path(root, "cpt_codes")))
+
+
+# Publication -------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark)
+
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return read_tables(spark, root, RAW_TABLES)
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the seven bronze tables; one row per table with its rows."""
+    return bronze.ingest_bronze(spark, _raw_tables(spark, root), _warehouse(spark))
+
+
+def raw_column_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Profile every column of the nine raw tables and publish the audit."""
+    wh = _warehouse(spark)
+    staged = wh.save(audit.column_audit(_raw_tables(spark, root)), "column_audit", layer="gold")
+    return spark.read.parquet(staged.path)
+
+
+def raw_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the nine raw tables as CSV folders under the warehouse root."""
+    return csv_export.export_tables(spark, _raw_tables(spark, root),
+                                    f"{warehouse_root(spark)}/exports/raw")
+
+
+def raw_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Load the nine raw tables and return the column manifest."""
+    return audit.publish_with_manifest(spark, _warehouse(spark), _raw_tables(spark, root))
+
+
+def partitioned_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both facts partitioned by day; row counts per partition."""
+    m = _model(spark, root)
+    staged = facts.publish_facts(_warehouse(spark), {
+        "fact_transactions": m.fact_transactions, "fact_claims": m.fact_claims})
+    return facts.partition_counts(spark, staged)
