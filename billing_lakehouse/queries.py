@@ -8,6 +8,9 @@ that publish tables write under the session's warehouse root
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from .operators.keys import with_file_ordinal
 from .plans import claims as claim_plans
 from .plans import kpis, patients, reports
 from .plans.model import BillingModel
-from .plans import audit, bronze
+from .plans import audit, bronze, history
 from .session import warehouse_root
 from .sinks import csv_export, facts
 from .sinks.warehouse import Warehouse
@@ -321,3 +324,28 @@ def partitioned_facts(spark: SparkSession, root: str) -> DataFrame:
     staged = facts.publish_facts(_warehouse(spark), {
         "fact_transactions": m.fact_transactions, "fact_claims": m.fact_claims})
     return facts.partition_counts(spark, staged)
+
+
+# Patient history -------------------------------------------------------------------
+
+REPLAY_FIRST, REPLAY_LAST = _dt.date(2021, 1, 1), _dt.date(2024, 12, 1)
+
+
+def replay_state_dir(spark: SparkSession, root: str) -> str:
+    """Where the replay of the tables at ``root`` keeps its progress."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/_state/history_replay/{digest}"
+
+
+def replayed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The patient history after merging the monthly snapshots of 2021-01 to
+    2024-12 in order; resumes after the last completed month."""
+    m = _model(spark, root)
+    replay = history.HistoryReplay(spark, replay_state_dir(spark, root))
+    return replay.run(_patient_exports(m), REPLAY_FIRST, REPLAY_LAST)
+
+
+def version_at_service(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with the patient version valid on its service date."""
+    return history.version_at(_model(spark, root).silver_transactions,
+                              replayed_history(spark, root))
