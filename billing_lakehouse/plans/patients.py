@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleansing import (email_is_valid, parse_birth_date, parse_date_strict,
-                                   person_identity, standardize_gender, standardize_phone)
+from ..functions.cleansing import (composite_id, email_is_valid, parse_birth_date,
+                                   parse_date_strict, person_identity, standardize_gender,
+                                   standardize_phone, strip_space)
+from ..operators.graph import connected_components
 from .silver import stack_patients
 
 
@@ -64,3 +66,35 @@ def patient_quality(patients: list[DataFrame]) -> DataFrame:
         F.sum("_bad_phone").cast("long").alias("bad_phone"),
         F.sum("_bad_email").cast("long").alias("bad_email"),
         F.count_if(F.col("patientid").isNotNull() & (F.col("_n") > 1)).alias("repeated_ids"))
+
+
+def identity_memberships(patients: list[DataFrame]) -> DataFrame:
+    """``(unified_patient_id, group)`` for every patient row that carries a
+    usable identity: a stripped, non-empty SSN, or a person id whose birth
+    date part is present."""
+    rows = patient_rows(patients).where(F.col("patientid").isNotNull())
+    uid = composite_id("patientid", "source_db").alias("unified_patient_id")
+    ssn = strip_space("ssn")
+    dob_present = F.col("dob").isNotNull() & (F.col("dob") != "")
+    by_ssn = rows.where(ssn != "").select(uid, F.concat(F.lit("ssn:"), ssn).alias("group"))
+    pid = person_identity("first_name", "last_name", "dob")
+    by_person = (rows.where(dob_present & pid.isNotNull())
+                 .select(uid, F.concat(F.lit("person:"), pid).alias("group")))
+    return by_ssn.unionByName(by_person)
+
+
+def identity_clusters(patients: list[DataFrame], silver_patients: DataFrame) -> DataFrame:
+    """Group patient ids of both hospitals into persons.
+
+    Two ids are linked when any of their rows share an SSN or a dated
+    person id, transitively. ``cluster_id`` is the smallest id of the
+    cluster; ``cluster_size`` its number of ids.
+    """
+    nodes = silver_patients.select(F.col("unified_patient_id").alias("node"))
+    members = identity_memberships(patients).select(
+        F.col("unified_patient_id").alias("node"), "group")
+    comp = connected_components(nodes, members)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("unified_patient_id"), F.col("component").alias("cluster_id"),
+        "cluster_size")

@@ -19,8 +19,8 @@ from .operators.keys import with_file_ordinal
 from .plans import claims as claim_plans
 from .plans import kpis, patients, reports
 from .plans.model import BillingModel
-from .plans import audit, bronze, history
-from .session import warehouse_root
+from .plans import audit, bronze, denials, history
+from .session import run_id, warehouse_root
 from .sinks import csv_export, facts
 from .sinks.warehouse import Warehouse
 from .sources.tables import RAW_TABLES, read_tables, table_path
@@ -281,6 +281,11 @@ def conformed_patients(spark: SparkSession, root: str) -> DataFrame:
     return _conform(_model(spark, root).raw("patients_b"), PATIENT_TARGET_COLUMNS)
 
 
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return patients.identity_clusters(_patient_exports(m), m.silver_patients)
+
+
 def code_list_ordinals(spark: SparkSession, root: str) -> DataFrame:
     return with_file_ordinal(spark.read.parquet(table_path(root, "cpt_codes")))
 
@@ -349,3 +354,17 @@ def version_at_service(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction with the patient version valid on its service date."""
     return history.version_at(_model(spark, root).silver_transactions,
                               replayed_history(spark, root))
+
+
+# Claim denial model ------------------------------------------------------------------
+
+def denial_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Train the denial model on settled claims, save it with its test ROC
+    area under the warehouse root, and return the held-out claims' scores."""
+    m = _model(spark, root)
+    final = claim_plans.final_claim_rows(m.raw("claims"), m.raw("claim_files"))
+    folder = f"{warehouse_root(spark)}/models/claim_denial/{run_id()}"
+    result = denials.train_and_score(final, f"{folder}/model")
+    (spark.createDataFrame([(result.test_auc,)], "test_auc double")
+     .write.mode("errorifexists").parquet(f"{folder}/metrics"))
+    return result.scores
