@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,9 +37,15 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
             .select(*df.columns))
 
 
+def float_normalized(field: StructField) -> Column:
+    """The column of ``field``, with -0.0 made 0.0 if it is floating."""
+    c = F.col(f"`{field.name}`")
+    if field.dataType.typeName() in ("double", "float"):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).alias(field.name)
+    return c
+
+
 def normalized_floats(df: DataFrame) -> DataFrame:
     """Make -0.0 equal 0.0 in every floating column, so whole-row equality
     treats them alike (NaN already equals NaN in Spark grouping)."""
-    fixes = {f.name: F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name))
-             for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
-    return df.withColumns(fixes) if fixes else df
+    return df.select(*[float_normalized(f) for f in df.schema.fields])
