@@ -19,7 +19,7 @@ from .operators.keys import with_file_ordinal
 from .plans import claims as claim_plans
 from .plans import kpis, patients, reports
 from .plans.model import BillingModel
-from .plans import audit, bronze, denials, history
+from .plans import audit, bronze, denials, history, pipeline
 from .session import run_id, warehouse_root
 from .sinks import csv_export, facts
 from .sinks.warehouse import Warehouse
@@ -368,3 +368,10 @@ def denial_scores(spark: SparkSession, root: str) -> DataFrame:
     (spark.createDataFrame([(result.test_auc,)], "test_auc double")
      .write.mode("errorifexists").parquet(f"{folder}/metrics"))
     return result.scores
+
+
+# The whole job -----------------------------------------------------------------------
+
+def medallion(spark: SparkSession, root: str) -> DataFrame:
+    """Run and publish every layer into the session's warehouse."""
+    return pipeline.medallion_run(spark, root, _warehouse(spark))

@@ -75,16 +75,20 @@ class Warehouse:
         version = _new_version()
         path = f"{self.root}/{layer}/{name}/{version}"
         obs = Observation(f"rows_{name}_{version}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out = df
         if partition_by:
             n = range_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             out = (out.repartitionByRange(n, partition_by, *sort_by)
                    .sortWithinPartitions(partition_by, *sort_by))
-            out.write.mode("errorifexists").format(self.fmt).partitionBy(partition_by).save(path)
-        else:
-            if sort_by:
-                out = out.sortWithinPartitions(*sort_by)
-            out.write.mode("errorifexists").format(self.fmt).save(path)
+        elif sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        # Observed last, so only the write itself is counted (range
+        # partitioning samples its input in a job of its own).
+        writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write
+        writer = writer.mode("errorifexists").format(self.fmt)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.save(path)
         return StagedTable(layer, name, path, int(obs.get["rows"]), version, partition_by)
 
     def commit(self, staged: Sequence[StagedTable]) -> None:
