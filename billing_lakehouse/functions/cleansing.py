@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 # Leading or trailing white space, any Unicode space included.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Birth-date layouts accepted by the patient cleaning: year-month-day,
-# month/day/year (one or two digit month and day) and an eight-digit yyyyMMdd.
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+# Date layouts, each a guard pattern and the strict parse format it admits:
+# year-month-day and month/day/year with one- or two-digit month and day,
+# and an eight-digit yyyyMMdd.
+_YMD = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d")
+_MDY = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy")
+_COMPACT = (r"^[0-9]{8}$", "yyyyMMdd")
 # Claim dates may also carry a time of day after the year-month-day part.
-_YMD_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{2}):([0-9]{2}))?$"
+_YMD_TIME = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$", "yyyy-M-d H:mm:ss")
 
 # An address that starts with: non-'@' text, '@', non-'@' text, '.', non-'@' text.
 EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+"
@@ -40,27 +41,11 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
-
-
-def _timestamp_from(c: Column, pattern: str, y: int, m: int, d: int,
-                    hh: int | None = None, mm: int | None = None,
-                    ss: int | None = None) -> Column:
-    """A timestamp from the numbered groups of ``pattern``; null if no match
-    or if the parts do not form a real calendar moment."""
-    def clock(i):
-        if i is None:
-            return F.lit(0)
-        text = F.regexp_extract(c, pattern, i)
-        return F.when(text == "", F.lit(0)).otherwise(text.cast("int"))
-
-    return F.when(
-        c.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            _part(c, pattern, y), _part(c, pattern, m), _part(c, pattern, d),
-            clock(hh), clock(mm), clock(ss).cast("decimal(16,6)")),
-    )
+def _layout(c: Column, layout: tuple[str, str]) -> Column:
+    """``c`` parsed with the layout's format when it matches the layout's
+    guard pattern exactly; impossible dates (Feb 30) give null."""
+    pattern, fmt = layout
+    return F.when(c.rlike(pattern), F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz"))
 
 
 def parse_birth_date(c: Column | str) -> Column:
@@ -70,28 +55,20 @@ def parse_birth_date(c: Column | str) -> Column:
     date (Feb 30), ``''`` and null give null.
     """
     c = _col(c)
-    return F.coalesce(
-        _timestamp_from(c, _YMD, 1, 2, 3),
-        _timestamp_from(c, _MDY, 3, 1, 2),
-        _timestamp_from(c, _COMPACT, 1, 2, 3),
-    )
+    return F.coalesce(_layout(c, _YMD), _layout(c, _MDY), _layout(c, _COMPACT))
 
 
 def parse_claim_timestamp(c: Column | str) -> Column:
     """Parse claim date text: ``yyyy-M-d`` optionally followed by ``H:mm:ss``,
     ``M/d/yyyy`` or ``yyyyMMdd``; anything else gives null."""
     c = _col(c)
-    return F.coalesce(
-        _timestamp_from(c, _YMD_TIME, 1, 2, 3, 4, 5, 6),
-        _timestamp_from(c, _MDY, 3, 1, 2),
-        _timestamp_from(c, _COMPACT, 1, 2, 3),
-    )
+    return F.coalesce(_layout(c, _YMD), _layout(c, _YMD_TIME), _layout(c, _MDY),
+                      _layout(c, _COMPACT))
 
 
 def parse_date_strict(c: Column | str) -> Column:
     """Accept only ``yyyy-M-d`` exactly (no spaces, no time part) as a date."""
-    c = _col(c)
-    return _timestamp_from(c, _YMD, 1, 2, 3).cast("date")
+    return _layout(_col(c), _YMD).cast("date")
 
 
 def standardize_gender(c: Column | str) -> Column:
