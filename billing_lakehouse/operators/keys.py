@@ -27,18 +27,29 @@ def _partition_offsets(counts: DataFrame, count_col: str) -> DataFrame:
     return counts.select(_PID, (F.sum(count_col).over(running) - F.col(count_col)).alias(_OFF))
 
 
-def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
+#: Key sets up to this size are ranked in one task; larger ones are ranked
+#: across the cluster.
+SINGLE_TASK_KEYS = 200_000
+
+
+def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None,
+               single_task_limit: int = SINGLE_TASK_KEYS) -> DataFrame:
     """``(key, out)`` for each distinct non-null ``key``: its 0-based rank in
     code-point (binary) order, without gaps.
 
-    Equals ``dense_rank() - 1`` over the distinct keys but runs on every
-    executor: keys are range-partitioned, numbered inside each partition and
-    shifted by the number of keys in earlier partitions.
+    A key set proven (by a bounded count) to hold at most
+    ``single_task_limit`` keys is ranked with one window. A larger one is
+    ranked on every executor: keys are range-partitioned, numbered inside
+    each partition and shifted by the number of keys in earlier partitions.
     """
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.limit(single_task_limit + 1).count() <= single_task_limit:
+        rank = F.row_number().over(Window.orderBy(key)) - 1
+        return keys.select(key, rank.cast("long").alias(out))
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.select(key).where(F.col(key).isNotNull()).distinct()
+    ranged = (keys
               .repartitionByRange(n, key)
               .sortWithinPartitions(key)
               .withColumn(_PID, F.spark_partition_id())
