@@ -9,6 +9,9 @@ from ..functions.cleansing import first_letter_upper
 from ..operators.lookup import sized_broadcast
 from .silver import REFERENCE_ROWS
 
+#: Values of the final row kept for later use, when the claims carry them.
+CARRIED_COLUMNS = ("PayorID", "InsuranceCompany", "ProviderID", "ProcedureCode",
+                   "AmountClaimed", "ClaimDate", "PatientID")
 CLAIM_STATUS_COLUMNS = ("source_db", "ClaimID", "final_status", "final_file", "submissions", "rows")
 
 
@@ -29,9 +32,8 @@ def final_claim_rows(claims: DataFrame, claim_files: DataFrame) -> DataFrame:
     resubmitted many times is reduced map-side.
     """
     rows = claim_rows_with_files(claims, claim_files)
-    final = F.max(F.struct("received_at", "source_file", "ClaimStatus", "PayorID",
-                           "InsuranceCompany", "ProviderID", "ProcedureCode",
-                           "AmountClaimed", "ClaimDate", "PatientID")).alias("_f")
+    carried = [c for c in CARRIED_COLUMNS if c in rows.columns]
+    final = F.max(F.struct("received_at", "source_file", "ClaimStatus", *carried)).alias("_f")
     agg = rows.groupBy("source_db", "ClaimID").agg(
         final, F.count_distinct("source_file").cast("long").alias("submissions"),
         F.count(F.lit(1)).alias("rows"))
@@ -39,9 +41,7 @@ def final_claim_rows(claims: DataFrame, claim_files: DataFrame) -> DataFrame:
         "source_db", "ClaimID",
         first_letter_upper(F.col("_f.ClaimStatus")).alias("final_status"),
         F.col("_f.source_file").alias("final_file"), "submissions", "rows",
-        *[F.col(f"_f.{c}").alias(c) for c in ("PayorID", "InsuranceCompany", "ProviderID",
-                                              "ProcedureCode", "AmountClaimed", "ClaimDate",
-                                              "PatientID", "received_at")])
+        *[F.col(f"_f.{c}").alias(c) for c in (*carried, "received_at")])
 
 
 def claim_final_status(claims: DataFrame, claim_files: DataFrame) -> DataFrame:
