@@ -334,6 +334,9 @@ def partitioned_facts(spark: SparkSession, root: str) -> DataFrame:
 # Patient history -------------------------------------------------------------------
 
 REPLAY_FIRST, REPLAY_LAST = _dt.date(2021, 1, 1), _dt.date(2024, 12, 1)
+#: Months merged per replay step: each step rewrites the history once and
+#: records its last month, so larger steps cost less and resume coarser.
+REPLAY_STEP = 24
 
 
 def replay_state_dir(spark: SparkSession, root: str) -> str:
@@ -346,7 +349,7 @@ def replayed_history(spark: SparkSession, root: str) -> DataFrame:
     """The patient history after merging the monthly snapshots of 2021-01 to
     2024-12 in order; resumes after the last completed month."""
     m = _model(spark, root)
-    replay = history.HistoryReplay(spark, replay_state_dir(spark, root))
+    replay = history.HistoryReplay(spark, replay_state_dir(spark, root), step_months=REPLAY_STEP)
     return replay.run(_patient_exports(m), REPLAY_FIRST, REPLAY_LAST)
 
 
