@@ -190,6 +190,18 @@ def validate_transactions(transactions: DataFrame, encounters: DataFrame,
     return df.withColumn("reject_reason", reason).drop("_enc", "_code")
 
 
+def publish_validated(warehouse, checked: DataFrame) -> list:
+    """Write rows without a reject reason onward (``transactions_validated``)
+    and the others, with their reason, to ``transactions_quarantine``; both
+    become current together."""
+    valid = checked.where(F.col("reject_reason").isNull())
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    staged = [warehouse.stage(valid, "transactions_validated", "silver"),
+              warehouse.stage(rejected, "transactions_quarantine", "silver")]
+    warehouse.commit(staged)
+    return staged
+
+
 def _orphans(name: str, rows: DataFrame, ref: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``rows`` whose reference columns are null or match no key of ``ref``."""
     found = ref.select(*on).distinct().withColumn("_hit", F.lit(True))

@@ -34,22 +34,43 @@ def _patient_exports(m: BillingModel) -> list[DataFrame]:
     return [m.raw("patients_a"), m.raw("patients_b")]
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str, layer: str | None = None) -> DataFrame:
+    """Replace table ``name`` in the warehouse with ``df``; return it as written."""
+    staged = Warehouse(spark).save(df, name, layer)
+    return spark.read.parquet(staged.path)
+
+
+def _published_fact(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Publish a fact partitioned by day and return its rows.
+
+    The rows are returned from the plan rather than re-read: listing every
+    day folder of the written table costs more than recomputing them.
+    """
+    wh = Warehouse(spark)
+    wh.commit([facts.stage_fact(wh, name, df)])
+    return df
+
+
 # Silver tables ---------------------------------------------------------------
 
 def cleaned_patients(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).silver_patients
+    """Publish and return ``patients_cleaned``."""
+    return _published(spark, _model(spark, root).silver_patients, "patients_cleaned")
 
 
 def cleaned_providers(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).silver_providers
+    """Publish and return ``providers_cleaned``."""
+    return _published(spark, _model(spark, root).silver_providers, "providers_cleaned")
 
 
 def cleaned_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).silver_transactions
+    """Publish and return ``transactions_cleaned``."""
+    return _published(spark, _model(spark, root).silver_transactions, "transactions_cleaned")
 
 
 def cleaned_claims(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).silver_claims
+    """Publish and return ``claims_cleaned``."""
+    return _published(spark, _model(spark, root).silver_claims, "claims_cleaned")
 
 
 def code_list(spark: SparkSession, root: str) -> DataFrame:
@@ -59,37 +80,44 @@ def code_list(spark: SparkSession, root: str) -> DataFrame:
 # Gold tables -----------------------------------------------------------------
 
 def patient_history_initial(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).patient_history
+    """Publish and return the first history version, ``dim_patients_scd``."""
+    return _published(spark, _model(spark, root).patient_history, "dim_patients_scd")
 
 
 def patient_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_patients
+    return _published(spark, _model(spark, root).dim_patients, "dim_patients")
 
 
 def provider_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_providers
+    return _published(spark, _model(spark, root).dim_providers, "dim_providers")
 
 
 def procedure_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_procedures
+    return _published(spark, _model(spark, root).dim_procedures, "dim_procedures")
 
 
 def department_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_departments
+    return _published(spark, _model(spark, root).dim_departments, "dim_departments")
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_date
+    return _published(spark, _model(spark, root).dim_date, "dim_date")
 
 
 def transaction_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_transactions.select(
+    """Publish ``fact_transactions`` (all silver columns and the keys,
+    partitioned by day) and return its key columns."""
+    fact = _published_fact(spark, _model(spark, root).fact_transactions, "fact_transactions")
+    return fact.select(
         "transactionid", "source_db", "amount", "paidamount", "unified_patient_id",
         "patient_key", "provider_key", "procedure_key", "date", "date_key")
 
 
 def claim_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_claims.select(
+    """Publish ``fact_claims`` (all silver columns and the keys, partitioned
+    by day) and return its key columns."""
+    fact = _published_fact(spark, _model(spark, root).fact_claims, "fact_claims")
+    return fact.select(
         "claimid", "source_db", "source_file", "claimstatus", "amountclaimed", "amountapproved",
         "unified_patient_id", "patient_key", "provider_key", "procedure_key", "date", "date_key")
 
@@ -213,10 +241,14 @@ def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every transaction; publish valid rows onward and failing
+    rows, with their reason, to the quarantine table."""
     m = _model(spark, root)
     checked = reports.validate_transactions(m.raw("billing_transactions"), m.raw("encounters"),
                                             m.code_list)
-    return checked.select("TransactionID", "source_db", "reject_reason")
+    staged = reports.publish_validated(Warehouse(spark), checked)
+    return spark.read.parquet(*[s.path for s in staged]).select(
+        "TransactionID", "source_db", "reject_reason")
 
 
 def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
@@ -239,8 +271,10 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # Claims ------------------------------------------------------------------------
 
 def claim_status(spark: SparkSession, root: str) -> DataFrame:
+    """Publish and return the claim status table."""
     m = _model(spark, root)
-    return claim_plans.claim_final_status(m.raw("claims"), m.raw("claim_files"))
+    return _published(spark, claim_plans.claim_final_status(m.raw("claims"), m.raw("claim_files")),
+                      "claim_status", "gold")
 
 
 def payer_denial_rate(spark: SparkSession, root: str) -> DataFrame:
