@@ -83,4 +83,5 @@ def as_of_literal(as_of: _dt.date | _dt.datetime) -> Column:
     """``as_of`` as a ``timestamp_ntz`` literal (midnight for a date)."""
     if not isinstance(as_of, _dt.datetime):
         as_of = _dt.datetime.combine(as_of, _dt.time())
-    return F.lit(as_of).cast("timestamp_ntz")
+    # Built from text, so the value does not depend on the session time zone.
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
