@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleansing import first_letter_upper
+from ..functions.cleansing import first_letter_upper, money_text, strip_space
 from ..operators.lookup import sized_broadcast
 from .silver import REFERENCE_ROWS
 
@@ -59,3 +59,16 @@ def denial_rate_by_payer(final_claims: DataFrame) -> DataFrame:
     rate = F.try_divide(F.col("denied").cast("double") * 100.0,
                         F.when(decided != 0, decided).cast("double"))
     return agg.withColumn("denial_rate", rate)
+
+
+def denial_rate_by_procedure(final_claims: DataFrame) -> DataFrame:
+    """Settled claims per hospital and procedure code (final row, code
+    stripped), how many were finally denied, the denial rate in percent and
+    the amount claimed on denied claims."""
+    settled = final_claims.where(F.col("final_status").isin("Denied", "Approved"))
+    denied = F.col("final_status") == "Denied"
+    agg = settled.groupBy("source_db", strip_space("ProcedureCode").alias("procedurecode")).agg(
+        F.count(F.lit(1)).alias("settled"),
+        F.count_if(denied).alias("denied"),
+        F.sum(F.when(denied, money_text("AmountClaimed"))).cast("decimal(38,2)").alias("denied_claimed"))
+    return agg.withColumn("denial_rate", F.col("denied").cast("double") * 100.0 / F.col("settled"))

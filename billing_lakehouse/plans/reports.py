@@ -274,3 +274,18 @@ def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 100_000) ->
     return (rows.groupBy("PayorID").agg(q.alias("_q"))
             .select("PayorID", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def payer_payment_velocity(silver_transactions: DataFrame) -> DataFrame:
+    """How fast each payor pays: paid lines, mean days from service to
+    payment, lines paid within 30 and 90 days, and the amount paid, per
+    hospital and payor (a null payor is its own group)."""
+    days = F.datediff("paiddate", "servicedate")
+    rows = silver_transactions.where(F.col("servicedate").isNotNull() & F.col("paiddate").isNotNull()
+                                     & (F.col("paidamount") > 0))
+    return rows.groupBy("source_db", "payorid").agg(
+        F.count(F.lit(1)).alias("paid_lines"),
+        F.avg(days).cast("double").alias("avg_days_to_pay"),
+        F.count_if(days <= 30).alias("paid_within_30"),
+        F.count_if(days <= 90).alias("paid_within_90"),
+        _sum("paidamount").alias("paid_amount"))

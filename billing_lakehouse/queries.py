@@ -283,6 +283,16 @@ def payer_denial_rate(spark: SparkSession, root: str) -> DataFrame:
         claim_plans.final_claim_rows(m.raw("claims"), m.raw("claim_files")))
 
 
+def payment_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payer_payment_velocity(_model(spark, root).silver_transactions)
+
+
+def procedure_denials(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return claim_plans.denial_rate_by_procedure(
+        claim_plans.final_claim_rows(m.raw("claims"), m.raw("claim_files")))
+
+
 # Patient row checks --------------------------------------------------------------
 
 def person_ids(spark: SparkSession, root: str) -> DataFrame:
