@@ -14,23 +14,17 @@ from .keyed_table import KeyedTable
 KEYS = ["source_db", "ClaimID"]
 
 
-def claim_partials(rows: DataFrame) -> DataFrame:
-    """Per claim: its best row so far (latest arrival), its files and rows."""
+def claim_aggregates(rows: DataFrame) -> DataFrame:
+    """Per claim: its best row (latest arrival), its files and its row count.
+
+    Every part is an associative aggregate, so Spark keeps it as streaming
+    state and emits a claim's complete values whenever a file touches it.
+    """
     best = F.max(F.struct("received_at", "source_file", "ClaimStatus")).alias("best")
     return rows.groupBy(*KEYS).agg(best, F.collect_set("source_file").alias("files"),
                                    F.count(F.lit(1)).alias("rows"))
 
 
-def combine_partials(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge stored and new partials of the same claims; untouched claims
-    pass through. Every part is an associative aggregate."""
-    both = stored.unionByName(batch)
-    return both.groupBy(*KEYS).agg(
-        F.max("best").alias("best"),
-        F.array_distinct(F.flatten(F.collect_list("files"))).alias("files"),
-        F.sum("rows").cast("long").alias("rows"))
-
-
 def maintain_claim_status(spark: SparkSession, landing: str, schema: StructType,
                           claim_files: DataFrame, result_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> KeyedTable:
@@ -38,6 +32,8 @@ def maintain_claim_status(spark: SparkSession, landing: str, schema: StructType,
 
     Rows of files missing from the manifest are left out. The manifest is a
     static table joined to every micro-batch, broadcast after a size check.
+    The per-claim aggregates live in the stream's state; each micro-batch
+    replaces the rows of the claims it touched.
     """
     table = KeyedTable(spark, result_path, KEYS)
     manifest = claim_files.select("source_file", "source_db", "received_at")
@@ -45,12 +41,9 @@ def maintain_claim_status(spark: SparkSession, landing: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.load(landing).join(sized_broadcast(manifest), "source_file", "inner")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(claim_partials(batch), batch_id, combine_partials)
-
-    query = (rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (claim_aggregates(rows).writeStream.outputMode("update")
+             .foreachBatch(lambda df, batch_id: table.apply(df, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return table
 

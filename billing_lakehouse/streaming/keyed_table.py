@@ -1,58 +1,89 @@
 """A keyed result table that micro-batches upsert into.
 
-Each applied batch writes the new table as a fresh folder and appends
-``(batch_id, path)`` to a log; the last logged path is the table. A batch id
-already in the log is skipped, so a micro-batch replayed after a restart
-is applied once. Nothing is overwritten or deleted.
+Rows are hash-bucketed on the key. A micro-batch rewrites only the buckets
+its keys fall in: their stored rows (minus the batch's keys) plus the batch
+rows are written as a fresh folder, and one ``(batch_id, bucket, path)`` row
+per touched bucket is appended to a log. The table is the latest folder of
+every bucket, so the cost of a batch grows with the buckets it touches, not
+with the whole table.
+
+Upserts replace rows by key, so applying a batch twice gives the same table;
+a batch id already in the log is skipped as well. Nothing is overwritten or
+deleted, so a stop at any point leaves the previous table intact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..session import run_id
 
+BUCKET = "_bucket"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def log(self) -> list[tuple[int, str]]:
+    def _log(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(self.log_path).orderBy("batch_id").collect()
+            return self.spark.read.parquet(self.log_path)
         except AnalysisException:
+            return None
+
+    def log(self) -> list[int]:
+        """Applied batch ids in order."""
+        log = self._log()
+        if log is None:
             return []
-        return [(r["batch_id"], r["path"]) for r in rows]
+        return sorted(r[0] for r in log.select("batch_id").distinct().collect())
+
+    def bucket_paths(self) -> dict[int, str]:
+        """The latest folder of every bucket written so far (at most
+        ``buckets`` rows reach the driver)."""
+        log = self._log()
+        if log is None:
+            return {}
+        latest = log.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        return {r["bucket"]: r["path"] for r in latest.collect()}
 
     def read(self) -> DataFrame | None:
-        log = self.log()
-        return self.spark.read.parquet(log[-1][1]) if log else None
-
-    def apply(self, batch: DataFrame, batch_id: int,
-              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
-        """Upsert ``batch`` (one row per key). By default a batch row
-        replaces the stored row of its key; ``combine(stored, batch)`` may
-        merge them instead."""
-        log = self.log()
-        if any(b == batch_id for b, _ in log):
+        paths = self.bucket_paths()
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths.values())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert ``batch`` (one row per key): a batch row replaces the
+        stored row of its key."""
+        if batch_id in set(self.log()):
+            return
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        tagged = batch.withColumn(BUCKET, bucket)
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
             return
-        current = self.spark.read.parquet(log[-1][1]) if log else None
-        if current is None:
-            new = batch
-        elif combine is not None:
-            new = combine(current, batch)
-        else:
-            new = current.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+        paths = self.bucket_paths()
+        stored = [paths[b] for b in touched if b in paths]
+        new = tagged
+        if stored:
+            current = self.spark.read.parquet(*stored).withColumn(BUCKET, bucket)
+            new = (current.join(tagged.select(*self.keys), self.keys, "left_anti")
+                   .unionByName(tagged))
         out = f"{self.path}/v{batch_id:09d}_{run_id()}"
-        new.write.mode("errorifexists").parquet(out)
-        (self.spark.createDataFrame([(batch_id, out)], "batch_id long, path string")
+        (new.repartition(BUCKET).write.mode("errorifexists")
+         .partitionBy(BUCKET).parquet(out))
+        rows = [(batch_id, b, f"{out}/{BUCKET}={b}") for b in touched]
+        (self.spark.createDataFrame(rows, "batch_id long, bucket int, path string")
          .coalesce(1).write.mode("append").parquet(self.log_path))

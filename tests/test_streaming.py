@@ -92,3 +92,20 @@ def test_claim_status_stream_equals_batch(spark, tmp_path):
     want = Counter(tuple(r) for r in claim_final_status(all_rows, files).collect())
     assert got == want
     assert ("a", "C1", "Approved", "r1.csv", 2, 2) in got
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from billing_lakehouse.streaming.keyed_table import KeyedTable
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=16)
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    table.apply(first, 0)
+    assert len(table.bucket_paths()) == 16
+    update = spark.createDataFrame([("k7", -1), ("new", 5)], "k string, v int")
+    table.apply(update, 1)
+    log = spark.read.parquet(table.log_path)
+    assert 1 <= log.where("batch_id = 1").count() <= 2
+    want = {f"k{i}": i for i in range(200)} | {"k7": -1, "new": 5}
+    assert {r.k: r.v for r in table.read().collect()} == want
+    table.apply(update, 1)          # a replayed batch id is skipped
+    table.apply(update, 2)          # the same rows again change nothing
+    assert {r.k: r.v for r in table.read().collect()} == want and table.log() == [0, 1, 2]
