@@ -11,9 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleansing import (age_on, composite_id, money, money_text,
+from ..functions.cleansing import (age_on, composite_id, email_is_valid, money, money_text,
                                    parse_birth_date, parse_claim_timestamp,
-                                   procedure_code_text, standardize_gender, strip_space)
+                                   procedure_code_text, standardize_gender, standardize_phone,
+                                   strip_space)
 from ..operators.conform import lowercase_columns, union_by_name
 from ..operators.dedup import latest_per_key
 from ..operators.lookup import sized_broadcast
@@ -66,7 +67,8 @@ def stack_patients(patients: list[DataFrame]) -> DataFrame:
         raw("source_db").alias("source_db"))
 
 
-def silver_patients(patients: list[DataFrame], as_of: _dt.datetime = AS_OF) -> DataFrame:
+def silver_patients(patients: list[DataFrame], as_of: _dt.datetime = AS_OF,
+                    standardize_phones: bool = False, flag_emails: bool = False) -> DataFrame:
     """One cleaned row per hospital patient.
 
     ``unified_patient_id`` is ``<local id>_<hospital>`` so equal local ids of
@@ -74,17 +76,24 @@ def silver_patients(patients: list[DataFrame], as_of: _dt.datetime = AS_OF) -> D
     patient's rows the one with the latest ``modifieddate`` survives. Birth
     date is parsed, gender standardized and age derived at ``as_of``; the
     e-mail address is dropped.
+
+    Two steps suit only some sources and are off by default:
+    ``standardize_phones`` rewrites ``phone`` in the international form, and
+    ``flag_emails`` adds ``email_valid`` before the address is dropped.
     """
     rows = (stack_patients(patients)
             .where(F.col("patientid").isNotNull())
-            .withColumn("unified_patient_id", composite_id("patientid", "source_db"))
-            .drop("email"))
-    latest = latest_per_key(rows, ["unified_patient_id"], ["modifieddate"])
+            .withColumn("unified_patient_id", composite_id("patientid", "source_db")))
+    if flag_emails:
+        rows = rows.withColumn("email_valid", email_is_valid("email"))
+    latest = latest_per_key(rows.drop("email"), ["unified_patient_id"], ["modifieddate"])
     dob = parse_birth_date("dob")
+    phone = standardize_phone("phone") if standardize_phones else F.col("phone")
+    extra = ["email_valid"] if flag_emails else []
     return latest.select(
         "unified_patient_id", "patientid", "first_name", "last_name", "middlename", "ssn",
-        "phone", standardize_gender("gender").alias("gender"), dob.alias("DOB"),
-        age_on(dob, as_of).alias("age"), "address", "modifieddate", "source_db")
+        phone.alias("phone"), standardize_gender("gender").alias("gender"), dob.alias("DOB"),
+        age_on(dob, as_of).alias("age"), "address", "modifieddate", "source_db", *extra)
 
 
 def silver_providers(providers: DataFrame) -> DataFrame:

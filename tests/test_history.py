@@ -163,3 +163,13 @@ def test_version_at_service(spark):
     got = sorted((r.transactionid, r.version_effective_date) for r in history.version_at(tx, hist).collect())
     assert got == [("T1", None), ("T2", dt.datetime(2021, 2, 1)), ("T3", dt.datetime(2021, 5, 1)),
                    ("T3", dt.datetime(2021, 5, 1))]
+
+
+def test_silver_patient_options(spark):
+    d = dt.date(2023, 1, 1)
+    pats = _patients(spark, [("P1", "Ann", "Lee", "(555) 010-1234", "F", "1980-01-02", d)])
+    pats = pats.withColumn("Email", F.lit("ann@example.test"))
+    plain = silver.silver_patients([pats]).first()
+    both = silver.silver_patients([pats], standardize_phones=True, flag_emails=True).first()
+    assert plain.phone == "(555) 010-1234" and "email_valid" not in plain.asDict()
+    assert both.phone == "+91-5550101234" and both.email_valid is True
