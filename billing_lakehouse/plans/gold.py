@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns, date_key, day_start
 from ..operators.conform import as_of_literal
-from ..operators.keys import attach_dense_key, dense_keys
+from ..operators.keys import attach_dense_key
 from ..operators.lookup import sized_broadcast
 from .silver import AS_OF, REFERENCE_ROWS
 
@@ -109,6 +109,3 @@ def fact_claims(silver_claims: DataFrame, history: DataFrame, providers: DataFra
                      "procedure_key", day_start("claim_date").alias("date"),
                      date_key("claim_date").alias("date_key"))
 
-
-__all__ = ["dim_providers", "dim_procedures", "dim_departments", "dim_date", "scd2_initial",
-           "dim_patients", "fact_transactions", "fact_claims", "dense_keys"]

@@ -109,5 +109,3 @@ def medallion_run(spark: SparkSession, root: str, warehouse: Warehouse,
             for name in names]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
-
-__all__ = ["medallion_run", "PUBLISHED"]
