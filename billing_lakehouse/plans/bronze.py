@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.conform import union_by_name
+from ..sources.claims_dir import scan_claims_dir
 from ..sinks.warehouse import Warehouse
 from .silver import claims_with_hospital
 
@@ -38,3 +41,44 @@ def ingest_bronze(spark: SparkSession, raw: dict[str, DataFrame],
     staged = warehouse.publish(tables, layer="bronze")
     return spark.createDataFrame([(s.table_name, s.rows) for s in staged],
                                  "table_name string, row_count bigint")
+
+
+#: Bronze names of the five hospital source tables.
+HOSPITAL_BRONZE_NAMES = {"patients": "patients", "providers": "providers",
+                         "departments": "departments", "encounters": "encounters",
+                         "billing_transactions": "transactions"}
+
+
+def ingest_sources(spark: SparkSession, hospitals: Mapping[str, Callable[[], dict[str, DataFrame]]],
+                   claims_folder: str, claim_files: DataFrame, code_list_path: str,
+                   on_error: str = "raise") -> dict[str, DataFrame]:
+    """The bronze tables from any number of hospital sources and the files.
+
+    ``hospitals`` maps each hospital to a reader returning its five tagged
+    tables (:func:`~billing_lakehouse.sources.hospital_files.read_hospital_csv`
+    or :func:`~billing_lakehouse.sources.jdbc.read_hospital_jdbc`). A reader
+    that fails stops the job by default; with ``on_error="skip"`` that
+    hospital is left out and the others are published. Tables are stacked
+    by column name across hospitals; the claim folder is scanned and tied to
+    hospitals through ``claim_files``; the code list is read as it is.
+    """
+    if on_error not in ("raise", "skip"):
+        raise ValueError(f"on_error must be 'raise' or 'skip', not {on_error!r}")
+    stacked: dict[str, list[DataFrame]] = {}
+    for hospital, read in hospitals.items():
+        try:
+            tables = read()
+            for df in tables.values():
+                _ = df.schema
+        except Exception:
+            if on_error == "raise":
+                raise
+            continue
+        for name, df in tables.items():
+            stacked.setdefault(HOSPITAL_BRONZE_NAMES[name], []).append(df)
+    if not stacked:
+        raise ValueError("no hospital source could be read")
+    out = {name: union_by_name(frames) for name, frames in stacked.items()}
+    out["claims"] = claims_with_hospital(scan_claims_dir(spark, claims_folder), claim_files)
+    out["cptcodes"] = spark.read.parquet(code_list_path)
+    return out

@@ -145,3 +145,26 @@ def test_code_list_renames_and_strips(spark, tmp_path):
     assert [r.procedurecode for r in rows] == ["0001U", None]
     assert rows[0].procedure_description == "Test"
     assert os.path.exists(path)
+
+
+def test_ingest_sources_error_policy(spark, tmp_path):
+    from billing_lakehouse.plans.bronze import ingest_sources
+    a, b, claims = tmp_path / "a", tmp_path / "b", tmp_path / "claims"
+    _write_tables(spark, str(a))
+    _write_tables(spark, str(b), skip=("encounters",))
+    claims.mkdir()
+    _write(claims / "a.csv", list(CLAIM_COLUMNS), [CLAIMS[0]])
+    codes = str(tmp_path / "codes.parquet")
+    spark.createDataFrame([("Lab", "0001U", "Test", "Active")],
+                          "procedure_code_category string, cpt_code string, "
+                          "procedure_code_description string, code_status string").write.parquet(codes)
+    manifest = spark.createDataFrame([("a.csv", "hospital_a")], "source_file string, source_db string")
+    readers = {"hospital_a": lambda: read_hospital_csv(spark, str(a), "hospital_a"),
+               "hospital_b": lambda: read_hospital_csv(spark, str(b), "hospital_b")}
+    with pytest.raises(Exception):
+        ingest_sources(spark, readers, str(claims), manifest, codes)
+    bronze = ingest_sources(spark, readers, str(claims), manifest, codes, on_error="skip")
+    assert sorted(bronze) == ["claims", "cptcodes", "departments", "encounters", "patients",
+                              "providers", "transactions"]
+    assert {r.source_db for r in bronze["transactions"].collect()} == {"hospital_a"}
+    assert [r.source_db for r in bronze["claims"].collect()] == ["hospital_a"]
