@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .dedup import earliest_per_key
 from .lookup import sized_broadcast
 
 _PID, _MID, _OFF = "_key_pid", "_key_mid", "_key_offset"
@@ -84,3 +85,15 @@ def with_file_ordinal(df: DataFrame, out: str = "row_ordinal") -> DataFrame:
     return (scan.join(sized_broadcast(offsets, 1_000_000), "_file")
             .withColumn(out, (F.col(_OFF) + F.col("_row")).cast("long"))
             .drop("_file", "_row", _OFF))
+
+
+def first_in_file_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row of every key in stored file order.
+
+    ``df`` must be a direct Parquet scan. Rows are numbered in file order
+    (:func:`with_file_ordinal`) and the smallest number per key survives;
+    the choice is an aggregate, so a key repeated many times is reduced
+    before the shuffle.
+    """
+    numbered = with_file_ordinal(df, "_file_order")
+    return earliest_per_key(numbered, keys, ["_file_order"]).drop("_file_order")

@@ -33,3 +33,14 @@ def test_file_ordinal_counts_across_files(spark, tmp_path):
     rows = with_file_ordinal(df).orderBy("row_ordinal").collect()
     assert [r.row_ordinal for r in rows] == list(range(8))
     assert [r.code for r in rows] == [f"f0_{j}" for j in range(3)] + [f"f2_{j}" for j in range(5)]
+
+
+def test_first_in_file_order(spark, tmp_path):
+    from billing_lakehouse.operators.keys import first_in_file_order
+    folder = tmp_path / "rows"
+    folder.mkdir()
+    pq.write_table(pa.table({"k": ["b", "a", "b"], "v": [1, 2, 3]}), folder / "part-0.parquet")
+    pq.write_table(pa.table({"k": ["a", "c"], "v": [4, 5]}), folder / "part-1.parquet")
+    df = spark.read.option("maxPartitionBytes", 64).parquet(str(folder))
+    got = {r.k: r.v for r in first_in_file_order(df, ["k"]).collect()}
+    assert got == {"b": 1, "a": 2, "c": 5}
