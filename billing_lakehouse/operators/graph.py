@@ -2,10 +2,14 @@
 
 Nodes are linked when they share a group (an SSN, an identity hash). The
 graph is kept bipartite, node to group, so a group of a million members is
-one million edges, never the million squared pairs. Labels propagate by
-repeated minimum: every group takes the smallest label of its members and
-every node the smallest label of its groups, until no label changes. Each
-round's labels are checkpointed so the plan never grows with the rounds.
+one million edges, never the million squared pairs.
+
+Every node points to a smaller or equal node, at first to itself. In each
+round a node and the node it points to are hooked onto the smallest target
+seen in the node's groups, and every pointer jumps to its target's target.
+Trees therefore merge and flatten together, and the rounds grow with the
+logarithm of the longest chain. Each round's pointers are checkpointed, so
+the plan never grows with the rounds.
 """
 
 from __future__ import annotations
@@ -17,29 +21,32 @@ from ..session import checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         group: str = "group", max_rounds: int = 100) -> DataFrame:
+                         group: str = "group") -> DataFrame:
     """``(node, component)``: the smallest node id of each node's component.
 
     ``nodes`` has one column ``node``; ``memberships`` has ``(node, group)``
-    pairs. A node in no group is its own component. Rounds needed grow with
-    the graph's diameter, not its size; both aggregates combine map-side and
-    a hot group only meets the adaptive skew handling of one join.
+    pairs over these nodes. A node in no group is its own component. All
+    aggregates combine map-side, and a hot group only meets the adaptive
+    skew handling of one join.
     """
     checkpoint_dir(nodes.sparkSession)
     edges = memberships.select(node, group).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().select(node, F.col(node).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (edges.join(labels, node).groupBy(group)
-                     .agg(F.min("label").alias("_glabel")))
-        from_groups = (edges.join(group_min, group).groupBy(node)
-                       .agg(F.min("_glabel").alias("_nlabel")))
-        updated = (labels.join(from_groups, node, "left")
-                   .select(node, F.least("label", F.coalesce("_nlabel", "label")).alias("label"),
-                           (F.col("_nlabel") < F.col("label")).alias("_moved"))
+    pointers = nodes.select(node).distinct().select(F.col(node), F.col(node).alias("target"))
+    pointers = pointers.checkpoint(eager=True)
+    while True:
+        ahead = pointers.select(F.col(node).alias("target"), F.col("target").alias("_beyond"))
+        seen = pointers.join(ahead, "target")
+        lowest = edges.join(seen, node).groupBy(group).agg(F.min("_beyond").alias("_lowest"))
+        hooks = (edges.join(lowest, group).groupBy(node).agg(F.min("_lowest").alias("_lowest"))
+                 .join(pointers, node))
+        offers = (seen.select(node, F.col("_beyond").alias("_offer"))
+                  .unionByName(hooks.select(node, F.col("_lowest").alias("_offer")))
+                  .unionByName(hooks.select(F.col("target").alias(node), F.col("_lowest").alias("_offer"))))
+        updated = (pointers.join(offers.groupBy(node).agg(F.min("_offer").alias("_offer")), node)
+                   .select(node, F.least("target", "_offer").alias("target"),
+                           (F.col("_offer") < F.col("target")).alias("_moved"))
                    .checkpoint(eager=True))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        settled = updated.where("_moved").isEmpty()
+        pointers = updated.drop("_moved")
+        if settled:
+            return pointers.withColumnRenamed("target", "component")
