@@ -1,8 +1,8 @@
 """Score texts for toxicity with gradient-boosted trees over a few dense measures.
 
-The measures are densities of insults (from a given list and from words that
-training finds far more often in toxic texts), insults close to a word of
-address, capitals, punctuation and disguised words. The trees' probability is
+The measures are densities of insults (from a given list, and from words and
+word beginnings that training finds far more often in toxic texts), insults
+close to a word of address, capitals, punctuation and disguised words. The trees' probability is
 calibrated by isotonic regression on labelled texts that the trees never saw.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .measures import DIGIT, LETTER, SENTENCE, SYMBOL, UPPER, Measure, share, with_measures
 from .storage import stored
-from .wordhash import AS_WRITTEN, LOWER, Alphabet, per_text, shingles_of, text_bytes, word_starts, words_of
+from .wordhash import AS_WRITTEN, LOWER, Alphabet, mix, per_text, segment_hashes, shingles_of, text_bytes, word_starts
 
 INSULTS = ("bastard", "clown", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile", "jerk", "loser",
            "moron", "pathetic", "pig", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
@@ -31,8 +31,12 @@ SECOND_PERSON = ("you", "your", "yours", "u", "ur", "yourself", "du", "dich", "d
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 #: Runs of letters and digits, caseless, with lookalikes read as letters.
 TOKENS = Alphabet(bytes(np.flatnonzero(~(LETTER | DIGIT)).tolist()), LOWER | LOOKALIKES)
+#: Bytes of a word's beginning, which inflected forms share.
+STEM = 5
 #: Words between an insult and a word of address that still count as close.
 NEAR = 5
+#: Uses of a word that count in one training text, so that no text decides alone.
+_MOST_TIMES = 5
 
 
 def _sorted_hashes(words: Sequence[str]) -> np.ndarray:
@@ -45,14 +49,28 @@ def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
+def _words_and_stems(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(words, stems, bounds)``: hashes of all tokens and of their beginnings, by text."""
+    starts = word_starts(data, offsets, TOKENS)
+    bounds = np.searchsorted(starts, offsets)
+    ends = np.repeat(offsets[1:], np.diff(bounds))
+    inside, stems = np.ones(len(starts), bool), np.full(len(starts), STEM, np.uint64)
+    for j in range(STEM):
+        byte = data[np.minimum(starts + j, max(len(data) - 1, 0))]
+        inside &= (starts + j < ends) & ~TOKENS.separates[byte]
+        stems = np.where(inside, mix(stems + TOKENS.values[byte]), stems)
+    return segment_hashes(data, starts, TOKENS), stems, bounds
+
+
 def toxicity_measures(learned: np.ndarray, insults: Sequence[str] = INSULTS) -> Measure:
     """The measure function for a sorted array of ``learned`` word hashes."""
     listed, address = _sorted_hashes(insults), _sorted_hashes(SECOND_PERSON)
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        tokens, bounds = words_of(data, offsets, TOKENS)
+        tokens, stems, bounds = _words_and_stems(data, offsets)
         n = np.maximum(np.diff(bounds), 1)
-        known, found, you = _among(tokens, listed), _among(tokens, learned), _among(tokens, address)
+        known, you = _among(tokens, listed), _among(tokens, address)
+        found = _among(tokens, learned) | _among(stems, learned)
         text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
         at, close = np.flatnonzero(known | found), np.zeros(len(tokens), bool)
         for step in range(-NEAR, NEAR + 1):
@@ -75,31 +93,38 @@ def toxicity_measures(learned: np.ndarray, insults: Sequence[str] = INSULTS) ->
 
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct words, and one key for texts that are nearly the same."""
+    """Each text's words and word beginnings with their counts, and one key for nearly equal texts."""
     for batch in batches:
-        tokens, bounds = words_of(*text_bytes(batch.column("text")), TOKENS)
+        tokens, stems, bounds = _words_and_stems(*text_bytes(batch.column("text")))
         shingles, ends = shingles_of(tokens, bounds, 3)
-        sets = [np.unique(tokens[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
-        keys = [int(shingles[a:b].min().view(np.int64)) if b > a else 0 for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("toxic").cast(pa.int32()),
-                                          pa.array(sets, pa.list_(pa.int64()))], ["like", "toxic", "words"])
+        counted = [np.unique(np.concatenate([tokens[a:b], stems[a:b]]), return_counts=True)
+                   for a, b in zip(bounds[:-1], bounds[1:])]
+        rows = {"like": [int(shingles[a:b].min().view(np.int64)) if b > a else 0 for a, b in zip(ends[:-1], ends[1:])],
+                "toxic": batch.column("toxic").cast(pa.int32()),
+                "words": pa.array([w.view(np.int64) for w, _ in counted], pa.list_(pa.int64())),
+                "times": pa.array([np.minimum(n, _MOST_TIMES) for _, n in counted], pa.list_(pa.int64()))}
+        yield pa.RecordBatch.from_pydict(rows)
 
 
-def learn_insults(labelled: DataFrame, most: int = 200) -> np.ndarray:
-    """Hashes of the up to ``most`` words that mark toxic texts best.
+def learn_insults(labelled: DataFrame, most: int = 400) -> np.ndarray:
+    """Hashes of the up to ``most`` words and word beginnings that mark toxic texts best.
 
-    A word counts once per text, and nearly equal texts count once. It needs
-    three toxic texts, a hundredth of them, and ten times the share it has elsewhere.
+    Nearly equal texts count once. A word needs three toxic texts, a hundredth of them, and
+    ten times the uses per text that it has elsewhere.
     """
     texts = stored(labelled.select("text", "toxic").mapInArrow(
-        _training_words, "like long, toxic int, words array<long>").dropDuplicates(["like", "toxic"]))
+        _training_words, "like long, toxic int, words array<long>, times array<long>")
+        .dropDuplicates(["like", "toxic"]))
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    ratio = (F.col("bad") / max(toxic, 1)) / ((F.col("good") + 0.5) / (clean + 1))
-    rows = (texts.select("toxic", F.explode("words").alias("word")).groupBy("word")
-            .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-            .where((F.col("bad") >= max(3, toxic / 100)) & (ratio >= 10))
-            .orderBy(F.desc("bad"), "word").limit(most).collect())
+    bad, good = F.col("toxic"), 1 - F.col("toxic")
+    ratio = (F.col("bad_uses") / max(toxic, 1)) / ((F.col("good_uses") + 1) / (clean + 1))
+    rows = (texts.select("toxic", F.explode(F.arrays_zip("words", "times")).alias("word"))
+            .groupBy(F.col("word.words").alias("word"))
+            .agg(F.sum("toxic").alias("texts"), F.sum(bad * F.col("word.times")).alias("bad_uses"),
+                 F.sum(good * F.col("word.times")).alias("good_uses"))
+            .where((F.col("texts") >= max(3, toxic / 100)) & (ratio >= 10))
+            .orderBy(F.desc("texts"), "word").limit(most).collect())
     return np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64))
 
 
