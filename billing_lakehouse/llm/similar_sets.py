@@ -17,7 +17,7 @@ those pairs that are not yet connected.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,21 +86,37 @@ class Signatures:
         return np.concatenate(out)
 
 
-def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _described(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each document's set: its size, digest and sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(text_sets(batch.column("text"), shingle_words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_digest(s) for s in sets], pa.binary()),
+                 pa.array([_sketch(s) for s in sets], pa.binary())], ["doc_id", "size", "digest", "sketch"])
+
+    return docs.mapInArrow(describe, "doc_id long, size long, digest binary, sketch binary")
+
+
+def _signed(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(set_id, signature)`` of every distinct set, named by its smallest ``doc_id``.
+
+    Equal sets become one before and while they are shuffled.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
         for batch in batches:
-            sizes, digests, own = [], [], []
-            for elements in text_sets(batch.column("text"), shingle_words):
-                sizes.append(len(elements))
-                digests.append(np.array([mix(elements).sum(), mix(elements ^ np.uint64(7)).sum()]).tobytes())
-                own.append(signatures.of(elements).view(np.int64))
+            sets = list(text_sets(batch.column("text"), shingle_words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(own, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "signatures"])
+                [batch.column("doc_id"), pa.array([_digest(s) for s in sets], pa.binary()),
+                 pa.array([signatures.of(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "digest", "signatures"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(describe, "doc_id long, n_shingles long, digest binary, signatures array<long>"))
+    return (docs.where(F.col("doc_id").isNotNull())
+            .mapInArrow(sign, "doc_id long, digest binary, signatures array<long>").groupBy("digest")
+            .agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures"))
+            .select(F.explode("signatures").alias("signature"), "set_id"))
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,26 +142,16 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(held), ["signature", "set_id"])
 
 
-def _contents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's set as packed 64-bit hashes, and its sketch."""
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(text_sets(batch.column("text"), shingle_words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([_sketch(s) for s in sets], pa.binary())], ["set_id", "size", "elements", "sketch"])
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(contents, "set_id long, size long, elements binary, sketch binary"))
-
-
 def _components(members: DataFrame, links: DataFrame) -> DataFrame:
     """``(set_id, component)`` of every set in ``members``, from links ``(a, b)``."""
     ends = links.select(F.col("a").alias("set_id"), "a").union(links.select("b", "a"))
     return connected_components(members.select("set_id").distinct(), ends, "set_id", "a")
 
 
+def _digest(elements: np.ndarray) -> bytes:
+    return np.array([mix(elements).sum(), mix(elements ^ np.uint64(7)).sum()], np.uint64).tobytes()
+
+
 def _sketch(elements: np.ndarray) -> bytes:
     """How many elements lie in each of 2**k equal ranges, about four in one; 255 stands for more."""
     bits = max(0, len(elements).bit_length() - 2)
@@ -174,7 +180,7 @@ def _close(rows: dict[str, list], percent: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(left), np.concatenate(right)
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``(a, b)`` that share a signature, may be similar and are not connected.
 
     A signature's sets are dealt into blocks of about ``_BLOCK``, and each pair of blocks is
@@ -185,7 +191,7 @@ def _open_pairs(members: DataFrame, labels: DataFrame, contents: DataFrame, perc
                                                F.count("*").alias("_n"))
              .where(F.col("_low") < F.col("_high"))
              .select("signature", F.ceil(F.col("_n") / _BLOCK).alias("blocks")))
-    rows = (labelled.join(open_, "signature").join(contents.select("set_id", "size", "sketch"), "set_id")
+    rows = (labelled.join(open_, "signature").join(sets.select("set_id", "size", "sketch"), "set_id")
             .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
@@ -214,24 +220,51 @@ def _open_pairs(members: DataFrame, labels: DataFrame, contents: DataFrame, perc
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _similar(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough."""
+def _pairwise(pairs: DataFrame, sets: DataFrame, column: str, keep: Callable) -> DataFrame:
+    """The pairs ``(a, b)`` for which ``keep(column of a, column of b, size of a, size of b)`` holds."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                both = np.intersect1d(x, y, assume_unique=True).size
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = contents.select(F.col("set_id").alias("a"), F.col("elements").alias("left"), F.col("size").alias("_n"))
-    right = contents.select(F.col("set_id").alias("b"), F.col("elements").alias("right"), F.col("size").alias("_m"))
-    near = F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * percent
-    return (pairs.join(left, "a").join(right, "b").where(near).select("a", "b", "left", "right")
+            rows = zip(batch.column("left"), batch.column("right"), batch.column("n").to_pylist(),
+                       batch.column("m").to_pylist())
+            kept = [keep(memoryview(x.as_buffer()), memoryview(y.as_buffer()), n, m) for x, y, n, m in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
+                pa.array(kept, pa.bool_()))
+
+    left = sets.select(F.col("set_id").alias("a"), F.col(column).alias("left"), F.col("size").alias("n"))
+    right = sets.select(F.col("set_id").alias("b"), F.col(column).alias("right"), F.col("size").alias("m"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", "n", "m")
             .mapInArrow(compare, "a long, b long"))
 
 
+def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sketches do not rule out."""
+    def keep(x: memoryview, y: memoryview, n: int, m: int) -> bool:
+        cells = min(len(x), len(y))
+        x, y = (np.frombuffer(s, np.uint8).reshape(cells, -1).sum(1, dtype=np.int64) for s in (x, y))
+        return int(np.abs(x - y).sum()) * (100 + percent) <= (n + m) * (100 - percent)
+
+    return _pairwise(pairs, sets, "sketch", keep)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough; only their documents are read again."""
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(text_sets(batch.column("text"), shingle_words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "size", "elements"])
+
+    def keep(x: memoryview, y: memoryview, n: int, m: int) -> bool:
+        both = np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True).size
+        return 100 * both >= percent * (n + m - both)
+
+    pairs = stored(pairs)
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    read = docs.join(ids, "doc_id", "left_semi").mapInArrow(contents, "set_id long, size long, elements binary")
+    return stored(_pairwise(pairs, stored(read), "elements", keep))
+
+
 def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every document.
 
@@ -240,24 +273,24 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     words is one run, and a text without words, or null, has no set and no links. Equal ids are one
     document if their texts are equal. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    described = stored(_described(docs, shingle_words, percent))
-    sets = (described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("digest")
-            .agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures")))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = stored(sets.select(F.explode("signatures").alias("signature"), "set_id")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = stored(_described(docs, shingle_words))
+    sets = stored(described.where((F.col("size") > 0) & F.col("doc_id").isNotNull()).groupBy("digest")
+                  .agg(F.min_by(F.struct("doc_id", "size", "sketch"), "doc_id").alias("first"))
+                  .select("digest", F.col("first.doc_id").alias("set_id"), "first.size", "first.sketch"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = stored(_signed(docs, shingle_words, percent)
                      .repartitionByRange(n, "signature", "set_id").sortWithinPartitions("signature", "set_id")
                      .mapInArrow(_shared, "signature long, set_id long"))
     smallest = (members.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("_last"))
                 .where(F.col("a") < F.col("_last")).drop("_last"))
-    stars = stored(members.join(smallest, "signature").where(F.col("a") < F.col("set_id"))
-                   .select("a", F.col("set_id").alias("b")).distinct())
-    ids = members.select(F.col("set_id").alias("doc_id")).distinct()
-    contents = stored(_contents(docs.join(ids, "doc_id", "left_semi"), shingle_words))
-    links = stored(_similar(stars, contents, percent))
-    open_pairs = _open_pairs(members, _components(members, links), contents, percent)
-    links = links.union(_similar(open_pairs, contents, percent))
-    labels = _components(members, links)
-    classes = sets.select(F.col("digest").alias("_digest"), "set_id").join(labels, "set_id", "left")
+    stars = (members.join(smallest, "signature").where(F.col("a") < F.col("set_id"))
+             .select("a", F.col("set_id").alias("b")).distinct())
+    links = _similar(_may_be_similar(stars, sets, percent), docs, shingle_words, percent)
+    open_pairs = _open_pairs(members, _components(members, links), sets, percent)
+    links = links.union(_similar(open_pairs, docs, shingle_words, percent))
+    classes = (sets.select(F.col("digest").alias("_digest"), "set_id")
+               .join(_components(members, links), "set_id", "left"))
     return (described.join(classes, F.col("digest") == F.col("_digest"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "set_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("size").alias("n_shingles"),
+                    F.coalesce("component", "set_id", "doc_id").alias("component_id")))
