@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from .dedup import earliest_per_key
-from .lookup import sized_broadcast
 
 _PID, _MID, _OFF = "_key_pid", "_key_mid", "_key_offset"
 
@@ -28,25 +27,14 @@ def _partition_offsets(counts: DataFrame, count_col: str) -> DataFrame:
     return counts.select(_PID, (F.sum(count_col).over(running) - F.col(count_col)).alias(_OFF))
 
 
-#: Key sets up to this size are ranked in one task; larger ones are ranked
-#: across the cluster.
-SINGLE_TASK_KEYS = 200_000
-
-
-def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None,
-               single_task_limit: int = SINGLE_TASK_KEYS) -> DataFrame:
+def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
     """``(key, out)`` for each distinct non-null ``key``: its 0-based rank in
     code-point (binary) order, without gaps.
 
-    A key set proven (by a bounded count) to hold at most
-    ``single_task_limit`` keys is ranked with one window. A larger one is
-    ranked on every executor: keys are range-partitioned, numbered inside
-    each partition and shifted by the number of keys in earlier partitions.
+    Keys are range-partitioned, numbered inside each partition and shifted by
+    the number of keys in earlier partitions, so no task holds all of them.
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    if keys.limit(single_task_limit + 1).count() <= single_task_limit:
-        rank = F.row_number().over(Window.orderBy(key)) - 1
-        return keys.select(key, rank.cast("long").alias(out))
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,7 +70,7 @@ def with_file_ordinal(df: DataFrame, out: str = "row_ordinal") -> DataFrame:
     counts = scan.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = (_partition_offsets(counts.withColumnRenamed("_file", _PID), "_n")
                .withColumnRenamed(_PID, "_file"))
-    return (scan.join(sized_broadcast(offsets, 1_000_000), "_file")
+    return (scan.join(offsets, "_file")
             .withColumn(out, (F.col(_OFF) + F.col("_row")).cast("long"))
             .drop("_file", "_row", _OFF))
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleansing import first_letter_upper, money_text, strip_space
-from ..operators.lookup import sized_broadcast
-from .silver import REFERENCE_ROWS
 
 #: Values of the final row kept for later use, when the claims carry them.
 CARRIED_COLUMNS = ("PayorID", "InsuranceCompany", "ProviderID", "ProcedureCode",
@@ -18,9 +16,8 @@ CLAIM_STATUS_COLUMNS = ("source_db", "ClaimID", "final_status", "final_file", "s
 def claim_rows_with_files(claims: DataFrame, claim_files: DataFrame) -> DataFrame:
     """Claim rows of listed files with the file's hospital and arrival time;
     rows of files missing from the manifest are left out."""
-    manifest = sized_broadcast(
-        claim_files.select("source_file", "source_db", "received_at")
-        .dropDuplicates(["source_file"]), REFERENCE_ROWS)
+    manifest = (claim_files.select("source_file", "source_db", "received_at")
+        .dropDuplicates(["source_file"]))
     return claims.join(manifest, "source_file", "inner")
 
 

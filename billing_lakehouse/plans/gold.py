@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_columns, date_key, day_start
 from ..operators.conform import as_of_literal
 from ..operators.keys import attach_dense_key
-from ..operators.lookup import sized_broadcast
-from .silver import AS_OF, REFERENCE_ROWS
+from .silver import AS_OF
 
 HISTORY_COLUMNS = ("unified_patient_id", "first_name", "last_name", "DOB", "gender", "phone",
                    "age", "source_db", "patient_key", "effective_date", "end_date", "is_current")
@@ -75,11 +74,9 @@ def dim_patients(history: DataFrame) -> DataFrame:
 def _key_lookups(fact: DataFrame, patients: DataFrame, providers: DataFrame,
                  procedures: DataFrame) -> DataFrame:
     patient_keys = patients.where(F.col("is_current")).select("unified_patient_id", "patient_key")
-    provider_keys = sized_broadcast(
-        providers.select("providerid", "provider_key").distinct(), REFERENCE_ROWS)
-    procedure_keys = sized_broadcast(
-        procedures.select("procedurecode", "procedure_key")
-        .where(F.col("procedurecode").isNotNull()).distinct(), REFERENCE_ROWS)
+    provider_keys = (providers.select("providerid", "provider_key").distinct())
+    procedure_keys = (procedures.select("procedurecode", "procedure_key")
+        .where(F.col("procedurecode").isNotNull()).distinct())
     return (fact.join(patient_keys, "unified_patient_id", "left")
             .join(provider_keys, "providerid", "left")
             .join(procedure_keys, "procedurecode", "left"))

@@ -16,11 +16,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.conform import as_of_literal
 from ..operators.keys import dense_keys
 from ..session import checkpoint_dir, run_id
+from ..sinks.commits import append_rows, read_log
 from ..functions.cleansing import composite_id, parse_birth_date, standardize_gender
 from ..operators.dedup import latest_per_key
 from .gold import DIM_PATIENT_COLUMNS, HISTORY_COLUMNS
@@ -62,15 +62,24 @@ def merge_batches(history: DataFrame, batches: DataFrame) -> DataFrame:
     * a tracked change (first name, last name or phone; two nulls equal)
       closes the current version at the batch time and opens one with the
       same key and the batch values;
+    * a batch of the very time at which the current version opened replaces
+      that version's values, so a corrected batch can be merged again;
     * an id with only closed versions opens a version with its old key;
     * anything else, and every id absent from a batch, is left as is. A
-      batch not later than the version it would close changes nothing, so
-      merging a batch again is a no-op.
+      batch earlier than the current version changes nothing, and merging a
+      batch again is a no-op.
 
     Every window runs over one id's batch rows (one per batch), never over
     a hot key's raw rows, and all joins pair one row per id on each side.
     """
     batch = batches.select(*DIM_PATIENT_COLUMNS[:8], "_t")
+    values = [c for c in DIM_PATIENT_COLUMNS[:8] if c != ID]
+    corrected = batch.select(F.col(ID), F.col("_t").alias("effective_date"), F.lit(True).alias("is_current"),
+                             F.struct(*values).alias("_new"))
+    history = (history.join(corrected, [ID, "effective_date", "is_current"], "left")
+               .withColumns({c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}"))
+                             for c in values})
+               .select(*HISTORY_COLUMNS))
     state = history.groupBy(ID).agg(
         F.max("patient_key").alias("_key"),
         F.max(F.when(F.col("is_current"),
@@ -161,6 +170,9 @@ def monthly_batches(patients: Iterable[DataFrame], months: list[_dt.date],
                          age.alias("age"), "source_db", "_t")
 
 
+PROGRESS_SCHEMA = "month date, path string"
+
+
 class HistoryReplay:
     """Rebuild the history by merging monthly snapshots in month order.
 
@@ -186,10 +198,7 @@ class HistoryReplay:
 
     def progress(self) -> dict[_dt.date, str]:
         """Completed months and the folder holding the history after each."""
-        try:
-            rows = self.spark.read.parquet(self.progress_path).collect()
-        except AnalysisException:
-            return {}
+        rows = read_log(self.spark, self.progress_path, PROGRESS_SCHEMA).collect()
         return {r["month"]: r["path"] for r in rows}
 
     def run(self, patients: list[DataFrame], first: _dt.date, last: _dt.date,
@@ -211,8 +220,7 @@ class HistoryReplay:
             path = f"{self.state_dir}/history/{months[-1]:%Y-%m}_{run_id()}"
             history.write.mode("errorifexists").parquet(path)
             history = self.spark.read.parquet(path)
-            (self.spark.createDataFrame([(months[-1], path)], "month date, path string")
-             .coalesce(1).write.mode("append").parquet(self.progress_path))
+            append_rows(self.spark, self.progress_path, [(months[-1], path)], PROGRESS_SCHEMA)
         return history
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from ..sinks.facts import stage_fact
 from ..sinks.warehouse import StagedTable, Warehouse
@@ -40,7 +39,7 @@ PUBLISHED = {
 def _previous_history(warehouse: Warehouse) -> DataFrame | None:
     try:
         return warehouse.read("dim_patients_scd", "gold")
-    except (FileNotFoundError, AnalysisException):
+    except FileNotFoundError:
         return None
 
 

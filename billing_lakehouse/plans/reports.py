@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions.cleansing import money, month_start, strip_space
 from ..operators.dedup import earliest_per_key, normalized_floats
-from ..operators.lookup import sized_broadcast
 from .kpis import SUM, _open_balance, _ratio, _sum
-from .silver import AS_OF, REFERENCE_ROWS
+from .silver import AS_OF
 
 
 def payment_status(silver_transactions: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def cumulative_revenue(silver_transactions: DataFrame) -> DataFrame:
 def _known_codes(code_list: DataFrame) -> DataFrame:
     codes = code_list.select(F.col("procedurecode").alias("_code")).where(
         F.col("_code").isNotNull()).distinct()
-    return sized_broadcast(codes, REFERENCE_ROWS)
+    return codes
 
 
 def validate_transactions(transactions: DataFrame, encounters: DataFrame,

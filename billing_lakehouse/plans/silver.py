@@ -17,7 +17,6 @@ from ..functions.cleansing import (age_on, composite_id, email_is_valid, money,
                                    strip_space)
 from ..operators.conform import lowercase_columns, union_by_name
 from ..operators.dedup import latest_per_key
-from ..operators.lookup import sized_broadcast
 from ..sources.code_list import code_descriptions
 
 AS_OF = _dt.datetime(2025, 1, 1)
@@ -34,9 +33,6 @@ SILVER_PATIENT_COLUMNS = ("unified_patient_id", "patientid", "first_name", "last
                           "middlename", "ssn", "phone", "gender", "DOB", "age", "address",
                           "modifieddate", "source_db")
 
-#: Code lists and claim-file manifests are reference tables; they are
-#: broadcast after this size check.
-REFERENCE_ROWS = 2_000_000
 
 
 def _first_present(df: DataFrame, names) -> F.Column:
@@ -106,7 +102,7 @@ def _with_code_text(df: DataFrame, codes: DataFrame) -> DataFrame:
 
     The code table has one row per code, so the lookup never adds rows.
     """
-    lookup = sized_broadcast(code_descriptions(codes), REFERENCE_ROWS)
+    lookup = code_descriptions(codes)
     return df.join(lookup, on="procedurecode", how="left")
 
 
@@ -150,9 +146,8 @@ SILVER_CLAIM_COLUMNS = (
 def claims_with_hospital(claims: DataFrame, claim_files: DataFrame) -> DataFrame:
     """Claims rows with ``source_db`` from the file manifest (null for a file
     missing from it). The manifest has one row per file."""
-    manifest = sized_broadcast(
-        claim_files.select("source_file", F.col("source_db").alias("_file_source_db"))
-        .dropDuplicates(["source_file"]), REFERENCE_ROWS)
+    manifest = (claim_files.select("source_file", F.col("source_db").alias("_file_source_db"))
+        .dropDuplicates(["source_file"]))
     joined = claims.join(manifest, on="source_file", how="left")
     if "source_db" in claims.columns:
         src = F.coalesce(F.col("source_db"), F.col("_file_source_db"))

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.dedup import latest_per_key
 from ..session import run_id
+from ..sinks.commits import append_rows, read_log
 from ..sinks.facts import PARTITION_COLUMN, with_partition_day
 
 TRANSACTION_KEY = ("source_db", "TransactionID")
@@ -29,6 +29,9 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = TRANSACTION_KEY,
     return latest_per_key(rows, list(keys), [order])
 
 
+LOG_SCHEMA = "seq int, batch string, path string"
+
+
 class TransactionStore:
     """A current-state transaction table under ``state_dir``.
 
@@ -47,10 +50,7 @@ class TransactionStore:
         return f"{self.state_dir}/log"
 
     def log(self) -> list[tuple[str, str]]:
-        try:
-            rows = self.spark.read.parquet(self.log_path).orderBy("seq").collect()
-        except AnalysisException:
-            return []
+        rows = read_log(self.spark, self.log_path, LOG_SCHEMA).orderBy("seq").collect()
         return [(r["batch"], r["path"]) for r in rows]
 
     def current(self) -> DataFrame | None:
@@ -73,8 +73,7 @@ class TransactionStore:
         rows = batch if stored is None else stored.unionByName(batch)
         path = f"{self.state_dir}/state/{batch_id}_{run_id()}"
         latest_versions(rows).write.mode("errorifexists").parquet(path)
-        (self.spark.createDataFrame([(len(log), batch_id, path)], "seq int, batch string, path string")
-         .coalesce(1).write.mode("append").parquet(self.log_path))
+        append_rows(self.spark, self.log_path, [(len(log), batch_id, path)], LOG_SCHEMA)
         return True
 
 

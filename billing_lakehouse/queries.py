@@ -43,12 +43,13 @@ def _published(spark: SparkSession, df: DataFrame, name: str, layer: str | None
 def _published_fact(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish a fact partitioned by day and return its rows.
 
-    The rows are returned from the plan rather than re-read: listing every
-    day folder of the written table costs more than recomputing them.
+    The written table is read back with its known schema, so the joins that
+    made it run once.
     """
     wh = Warehouse(spark)
-    wh.commit([facts.stage_fact(wh, name, df)])
-    return df
+    staged = facts.stage_fact(wh, name, df)
+    wh.commit([staged])
+    return spark.read.schema(df.schema).parquet(staged.path)
 
 
 # Silver tables ---------------------------------------------------------------
@@ -384,8 +385,19 @@ REPLAY_STEP = 24
 
 
 def replay_state_dir(spark: SparkSession, root: str) -> str:
-    """Where the replay of the tables at ``root`` keeps its progress."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """Where the replay of the patient files at ``root`` keeps its progress.
+
+    It depends on the files' paths, sizes and modification times, so a replay
+    of changed files starts anew.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode())
+    for table in ("patients_a", "patients_b"):
+        meta = F.col("_metadata")
+        files = (spark.read.parquet(table_path(root, table))
+                 .select(meta["file_path"], meta["file_size"], meta["file_modification_time"]).distinct()
+                 .agg(F.sum(F.xxhash64("*").cast("decimal(38,0)")), F.count("*")).first())
+        digest.update(repr(tuple(files)).encode())
+    digest = digest.hexdigest()[:12]
     return f"{warehouse_root(spark)}/_state/history_replay/{digest}"
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import warehouse_root
+from .commits import append_rows, read_log
 
 LAYERS = ("bronze", "silver", "gold")
 CATALOG_SCHEMA = ("layer string, table_name string, path string, rows bigint, "
@@ -96,8 +97,7 @@ class Warehouse:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(s.layer, s.table_name, s.path, s.rows, s.version, s.partition_by, now)
                 for s in staged]
-        (self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.catalog_path))
+        append_rows(self.spark, self.catalog_path, rows, CATALOG_SCHEMA)
 
     def save(self, df: DataFrame, name: str, layer: str | None = None,
              partition_by: str | None = None, sort_by: Sequence[str] = ()) -> StagedTable:
@@ -114,13 +114,13 @@ class Warehouse:
 
     def current(self) -> DataFrame:
         """The latest committed version of every table."""
-        cat = self.spark.read.parquet(self.catalog_path)
+        cat = read_log(self.spark, self.catalog_path, CATALOG_SCHEMA)
         latest = F.max_by(F.struct(*cat.columns), F.col("version")).alias("_t")
         return cat.groupBy("layer", "table_name").agg(latest).select("_t.*")
 
     def location(self, name: str, layer: str | None = None) -> str:
         layer = layer or layer_for(name)
-        row = (self.spark.read.parquet(self.catalog_path)
+        row = (read_log(self.spark, self.catalog_path, CATALOG_SCHEMA)
                .where((F.col("layer") == layer) & (F.col("table_name") == name))
                .orderBy(F.desc("version")).select("path").first())
         if row is None:

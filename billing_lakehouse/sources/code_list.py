@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.cleansing import strip_space
+from ..sinks.commits import path_missing
 
 #: Output columns of the code list scan.
 CODE_LIST_COLUMNS = ("procedurecode", "procedure_code_category",
@@ -39,7 +40,9 @@ def scan_code_list(spark: SparkSession, path: str, code_column: str = "cpt_code"
     try:
         raw = spark.read.parquet(path)
         _ = raw.schema  # resolve now, so an absent path is caught here
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], CODE_LIST_SCHEMA)
     return normalize_code_list(raw, code_column)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.cleansing import first_letter_upper
-from ..operators.lookup import sized_broadcast
 from ..plans.claims import CLAIM_STATUS_COLUMNS
 from .keyed_table import KeyedTable
 
@@ -40,7 +39,7 @@ def maintain_claim_status(spark: SparkSession, landing: str, schema: StructType,
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.load(landing).join(sized_broadcast(manifest), "source_file", "inner")
+    rows = reader.load(landing).join(manifest, "source_file", "inner")
     query = (claim_aggregates(rows).writeStream.outputMode("update")
              .foreachBatch(lambda df, batch_id: table.apply(df, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

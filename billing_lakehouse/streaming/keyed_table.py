@@ -18,11 +18,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..session import run_id
+from ..sinks.commits import append_rows, read_log
 
 BUCKET = "_bucket"
+LOG_SCHEMA = "batch_id long, bucket int, path string"
 
 
 class KeyedTable:
@@ -36,26 +37,17 @@ class KeyedTable:
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
+    def _log(self) -> DataFrame:
+        return read_log(self.spark, self.log_path, LOG_SCHEMA)
 
     def log(self) -> list[int]:
         """Applied batch ids in order."""
-        log = self._log()
-        if log is None:
-            return []
-        return sorted(r[0] for r in log.select("batch_id").distinct().collect())
+        return sorted(r[0] for r in self._log().select("batch_id").distinct().collect())
 
     def bucket_paths(self) -> dict[int, str]:
         """The latest folder of every bucket written so far (at most
         ``buckets`` rows reach the driver)."""
-        log = self._log()
-        if log is None:
-            return {}
-        latest = log.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        latest = self._log().groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
         return {r["bucket"]: r["path"] for r in latest.collect()}
 
     def read(self) -> DataFrame | None:
@@ -85,5 +77,4 @@ class KeyedTable:
         (new.repartition(BUCKET).write.mode("errorifexists")
          .partitionBy(BUCKET).parquet(out))
         rows = [(batch_id, b, f"{out}/{BUCKET}={b}") for b in touched]
-        (self.spark.createDataFrame(rows, "batch_id long, bucket int, path string")
-         .coalesce(1).write.mode("append").parquet(self.log_path))
+        append_rows(self.spark, self.log_path, rows, LOG_SCHEMA)

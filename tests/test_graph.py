@@ -46,3 +46,11 @@ def test_isolated_nodes_are_their_own_component(spark):
     got = connected_components(spark.createDataFrame([("b",), ("a",)], "node string"),
                                spark.createDataFrame([], "node string, group string"))
     assert {r.node: r.component for r in got.collect()} == {"a": "a", "b": "b"}
+
+
+def test_long_chain_settles(spark):
+    nodes = [f"n{i * 7919 % 1000:03d}" for i in range(1000)]
+    members = [(nodes[i + j], f"link{i}") for i in range(999) for j in (0, 1)]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame(members, "node string, group string"))
+    assert {r.component for r in got.collect()} == {"n000"} and got.count() == 1000

@@ -20,8 +20,7 @@ def test_distributed_keys_equal_dense_rank(spark):
     df = spark.range(0, 20000).select((F.col("id") * 7919 % 5003).cast("string").alias("k"))
     want = sorted(df.distinct().select(
         "k", (F.dense_rank().over(Window.orderBy("k")) - 1).cast("long").alias("r")).collect())
-    for limit in (0, 10, 1_000_000):
-        assert sorted(dense_keys(df, "k", "r", partitions=7, single_task_limit=limit).collect()) == want
+    assert sorted(dense_keys(df, "k", "r", partitions=7).collect()) == want
 
 
 def test_file_ordinal_counts_across_files(spark, tmp_path):

@@ -3,6 +3,9 @@ trips and strict republication."""
 
 from __future__ import annotations
 
+import dataclasses
+from concurrent.futures import ThreadPoolExecutor
+
 import datetime as dt
 import os
 from collections import Counter
@@ -103,3 +106,19 @@ def test_republish_fails_on_malformed_date(spark, tmp_path):
     with pytest.raises(Exception):
         republish_from_csv(spark, str(bad), wh2)
     assert not os.path.exists(wh2.catalog_path)
+
+
+def test_commits_at_the_same_time_lose_no_table(spark, warehouse):
+    wh = Warehouse(spark)
+    staged = [wh.stage(spark.range(i), f"table_{i}") for i in range(3)]
+    rows = [[dataclasses.replace(staged[i % 3], table_name=f"copy_{i}")] for i in range(24)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(wh.commit, rows))
+    assert {r.table_name for r in wh.current().collect()} == {f"copy_{i}" for i in range(24)}
+
+
+def test_csv_export_keeps_edge_spaces(spark, tmp_path):
+    rows = [(" a ", 1), ("b\t", 2), ('say "x", y\n', 3), ("  ", 4)]
+    csv_export.export_csv(spark.createDataFrame(rows, "t string, n int"), str(tmp_path / "out"))
+    back = csv_export.read_csv_export(spark, str(tmp_path / "out"), "t string, n int")
+    assert sorted((r.t, r.n) for r in back.collect()) == sorted(rows)
