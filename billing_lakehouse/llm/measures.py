@@ -7,10 +7,9 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .wordhash import AS_WRITTEN, blocks, per_text, segment_hashes, text_bytes, word_starts
+from .wordhash import AS_WRITTEN, blocks, per_text, segment_hashes, small_batches, text_bytes, word_starts
 
 #: ``measure(bytes, offsets)`` gives one row of numbers per text.
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -40,18 +39,19 @@ def with_measures(docs: DataFrame, measure: Measure, keep: Sequence[str], name:
 
     A null text counts as empty. Text leaves the task only if it is kept.
     """
+    read = [*keep] if "text" in keep else [*keep, "text"]
+    text = read.index("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(len(keep)))
-            rows = [measure(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                    for a, b in blocks(offsets)]
-            flat = np.concatenate(rows).astype(np.float64) if rows else np.empty((0, 1))
-            lists = pa.ListArray.from_arrays(
-                np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1], flat.ravel())
+        for batch in small_batches(batches):
+            data, offsets = text_bytes(batch.column(text))
+            rows = np.concatenate([measure(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                                   for a, b in blocks(offsets)]).astype(np.float64)
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], lists], [*keep, name])
 
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(name, T.ArrayType(T.DoubleType()))])
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
+    return docs.select(read).mapInArrow(run, schema)
 
 
 def quality_measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

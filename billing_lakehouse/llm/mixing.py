@@ -104,10 +104,10 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> DataFram
             .agg(F.max_by(F.struct("draw", ((F.col("missing") - F.col("before")) / F.col("n")).alias("words")),
                           "draw").alias("last")))
     ends = {r["source"]: r["last"] for r in last.collect()}
-    return spark.createDataFrame(
+    return stored(spark.createDataFrame(
         [(*p[:4], ends[p[0]]["draw"] if p[0] in ends else -1.0, int(ends[p[0]]["words"]) if p[0] in ends else 0)
          for p in plan],
-        "source string, source_size long, target double, epochs long, end_draw double, end_words long")
+        "source string, source_size long, target double, epochs long, end_draw double, end_words long"))
 
 
 def take_words(sized: DataFrame, plan: DataFrame) -> DataFrame:

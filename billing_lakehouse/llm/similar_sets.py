@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .storage import stored
-from .wordhash import CASELESS, blocks, mix, shingles_of, text_bytes, words_of
+from .wordhash import CASELESS, blocks, mix, shingles_of, small_batches, text_bytes, words_of
 
 _CELLS_PER_PART = 3
 #: Sets of one signature that are compared with each other in one go.
@@ -89,7 +89,7 @@ class Signatures:
 def _described(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's set: its size, digest and sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(text_sets(batch.column("text"), shingle_words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -106,7 +106,7 @@ def _signed(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(text_sets(batch.column("text"), shingle_words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([_digest(s) for s in sets], pa.binary()),
@@ -249,7 +249,7 @@ def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 def _similar(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough; only their documents are read again."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(text_sets(batch.column("text"), shingle_words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),

@@ -80,7 +80,8 @@ def judge_quality(docs: DataFrame, model: GBTClassificationModel, keep: Sequence
     null text is judged as an empty one. Other columns are ignored.
     """
     seen = text_evidence(docs, model, [site, section])
-    posteriors = section_posteriors(seen, site, section)
+    # Stored, so that Spark knows its size and need not shuffle the documents if it is small.
+    posteriors = stored(section_posteriors(seen, site, section))
     columns = list(dict.fromkeys([*keep, site, section]))
     odds = _log_odds(F.col("evidence")) + _log_odds(F.col("section_mean")) - _log_odds(F.col("global_mean"))
     return (text_evidence(docs, model, columns)

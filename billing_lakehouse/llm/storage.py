@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, run_id
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and return it as read back.
 
-    Later steps then survive lost executors without computing it again.
+    Later steps then survive lost executors without computing it again. Meanwhile rows reach Python
+    in small batches, since texts and sets can be long and each task holds a batch several times.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{run_id()}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/table-{run_id()}"
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, "8m")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = 20_000) -> DataFrame:

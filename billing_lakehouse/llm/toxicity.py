@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from .measures import DIGIT, LETTER, SENTENCE, SYMBOL, UPPER, Measure, share, with_measures
 from .storage import stored
-from .wordhash import AS_WRITTEN, LOWER, Alphabet, mix, per_text, segment_hashes, shingles_of, text_bytes, word_starts
+from .wordhash import (AS_WRITTEN, BLOCK_BYTES, LOWER, Alphabet, mix, per_text, segment_hashes, shingles_of,
+                       small_batches, text_bytes, word_starts)
 
 INSULTS = ("bastard", "clown", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile", "jerk", "loser",
            "moron", "pathetic", "pig", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
@@ -94,7 +95,7 @@ def toxicity_measures(learned: np.ndarray, insults: Sequence[str] = INSULTS) ->
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's words and word beginnings with their counts, and one key for nearly equal texts."""
-    for batch in batches:
+    for batch in small_batches(batches, size=BLOCK_BYTES):
         tokens, stems, bounds = _words_and_stems(*text_bytes(batch.column("text")))
         shingles, ends = shingles_of(tokens, bounds, 3)
         counted = [np.unique(np.concatenate([tokens[a:b], stems[a:b]]), return_counts=True)

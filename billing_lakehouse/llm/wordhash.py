@@ -58,7 +58,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, at least ``n`` of each."""
     if _TABLES["n"] < n:
-        size = max(n, 2 * BLOCK_BYTES)
+        size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
         _TABLES.update(n=size, up=_powers(_BASE, size), down=_powers(_BASE_INVERSE, size))
     return _TABLES["up"], _TABLES["down"]
 
@@ -100,6 +100,16 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
+                  size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, to keep a task's memory low."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        for first, last in blocks(offsets, size):
+            yield batch.slice(first, last - first)
+
+
 def segment_hashes(data: np.ndarray, starts: np.ndarray, alphabet: Alphabet) -> np.ndarray:
     """Hash of each piece of ``data`` from one start to the next.
 
