@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from billing_lakehouse.plans.claims import claim_final_status
+from billing_lakehouse.sinks.commits import read_log
 from billing_lakehouse.streaming import claims as claim_stream
 from billing_lakehouse.streaming import transactions as tx_stream
+from billing_lakehouse.streaming.keyed_table import LOG_SCHEMA
 
 TX_SCHEMA = "source_db string, TransactionID string, ServiceDate date, Amount double, InsertDate date"
 TX = [
@@ -102,7 +104,7 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(table.bucket_paths()) == 16
     update = spark.createDataFrame([("k7", -1), ("new", 5)], "k string, v int")
     table.apply(update, 1)
-    log = spark.read.parquet(table.log_path)
+    log = read_log(spark, table.log_path, LOG_SCHEMA)
     assert 1 <= log.where("batch_id = 1").count() <= 2
     want = {f"k{i}": i for i in range(200)} | {"k7": -1, "new": 5}
     assert {r.k: r.v for r in table.read().collect()} == want
