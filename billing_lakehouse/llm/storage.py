@@ -20,7 +20,7 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/table-{run_id()}"
     before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, "8m")
+    spark.conf.set(_BATCH_BYTES, "2m")
     try:
         df.write.parquet(path)
     finally:

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed in one go; a longer text is hashed in one go by itself.
-BLOCK_BYTES = 1 << 20
+#: Bytes hashed in one go; a longer text is hashed in one go by itself. The arrays
+#: made for a block take some fifty times its size.
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -101,13 +102,17 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
-                  size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, to keep a task's memory low."""
+                  size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, to keep a task's memory low.
+
+    What Arrow has freed goes back to the system after each batch, since workers outlive their tasks.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         for first, last in blocks(offsets, size):
             yield batch.slice(first, last - first)
+        pa.default_memory_pool().release_unused()
 
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray, alphabet: Alphabet) -> np.ndarray:
