@@ -1,4 +1,4 @@
-"""Column-shape operators: rename, tag, stack and conform tables.
+"""Column-shape operators: stack and conform tables.
 
 These only change the logical plan's projection; Catalyst folds them into
 the neighbouring scan or stage, so they cost nothing at run time.
@@ -19,17 +19,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def rename_present(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename the listed columns that exist; absent names are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def tag_source(df: DataFrame, value: str, column: str = "source_db") -> DataFrame:
-    """Add a constant lineage column naming where the rows came from."""
-    return df.withColumn(column, F.lit(value))
-
-
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL aligned by column name; a column one side lacks is null there."""
     return functools.reduce(
@@ -66,19 +55,6 @@ def conform_schema(df: DataFrame, targets: Iterable[str]) -> DataFrame:
     return add_missing(df, {t: default_for(t) for t in targets})
 
 
-def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select an ordered column list, failing if one is missing."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    return df.select(*columns)
-
-
-def drop_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop the listed columns that exist."""
-    return df.drop(*[c for c in columns if c in df.columns])
-
-
 def as_of_literal(as_of: _dt.date | _dt.datetime) -> Column:
     """``as_of`` as a ``timestamp_ntz`` literal (midnight for a date)."""
     if not isinstance(as_of, _dt.datetime):

@@ -58,21 +58,24 @@ def ingest_sources(spark: SparkSession, hospitals: Mapping[str, Callable[[], dic
     tables (:func:`~billing_lakehouse.sources.hospital_files.read_hospital_csv`
     or :func:`~billing_lakehouse.sources.jdbc.read_hospital_jdbc`). A reader
     that fails stops the job by default; with ``on_error="skip"`` that
-    hospital is left out and the others are published. Tables are stacked
+    hospital is left out, the others are published, and the table
+    ``skipped_sources`` names it with its error. Tables are stacked
     by column name across hospitals; the claim folder is scanned and tied to
     hospitals through ``claim_files``; the code list is read as it is.
     """
     if on_error not in ("raise", "skip"):
         raise ValueError(f"on_error must be 'raise' or 'skip', not {on_error!r}")
     stacked: dict[str, list[DataFrame]] = {}
+    skipped: list[tuple[str, str]] = []
     for hospital, read in hospitals.items():
         try:
             tables = read()
             for df in tables.values():
                 _ = df.schema
-        except Exception:
+        except Exception as error:
             if on_error == "raise":
                 raise
+            skipped.append((hospital, str(error)))
             continue
         for name, df in tables.items():
             stacked.setdefault(HOSPITAL_BRONZE_NAMES[name], []).append(df)
@@ -81,4 +84,6 @@ def ingest_sources(spark: SparkSession, hospitals: Mapping[str, Callable[[], dic
     out = {name: union_by_name(frames) for name, frames in stacked.items()}
     out["claims"] = claims_with_hospital(scan_claims_dir(spark, claims_folder), claim_files)
     out["cptcodes"] = spark.read.parquet(code_list_path)
+    if on_error == "skip":
+        out["skipped_sources"] = spark.createDataFrame(skipped, "source_db string, error string")
     return out

@@ -46,7 +46,17 @@ def _previous_history(warehouse: Warehouse) -> DataFrame | None:
 def medallion_run(spark: SparkSession, root: str, warehouse: Warehouse,
                   as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Run every layer over the raw tables at ``root`` and publish them."""
-    raw = read_tables(spark, root, RAW_TABLES)
+    return run_layers(spark, bronze_tables(read_tables(spark, root, RAW_TABLES)), warehouse, as_of)
+
+
+def run_layers(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: Warehouse,
+               as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Publish ``bronze`` and every layer built from it; returns the row count of each table.
+
+    ``bronze`` comes from :func:`~billing_lakehouse.plans.bronze.ingest_sources` or
+    :func:`~billing_lakehouse.plans.bronze.bronze_tables`. The sources are read once: silver is
+    built from the written bronze tables.
+    """
     staged: list[StagedTable] = []
 
     def stage(df: DataFrame, name: str, layer: str) -> DataFrame:
@@ -54,17 +64,14 @@ def medallion_run(spark: SparkSession, root: str, warehouse: Warehouse,
         staged.append(s)
         return spark.read.parquet(s.path)
 
-    for name, df in bronze_tables(raw).items():
-        stage(df, name, "bronze")
+    bronze = {name: stage(df, name, "bronze") for name, df in bronze.items()}
 
-    codes = stage(normalize_code_list(raw["cpt_codes"]), "cptcodes_cleaned", "silver")
-    patients = stage(silver.silver_patients([raw["patients_a"], raw["patients_b"]], as_of),
-                     "patients_cleaned", "silver")
-    providers = stage(silver.silver_providers(raw["providers"]), "providers_cleaned", "silver")
-    transactions = stage(silver.silver_transactions(raw["billing_transactions"], codes),
+    codes = stage(normalize_code_list(bronze["cptcodes"]), "cptcodes_cleaned", "silver")
+    patients = stage(silver.silver_patients([bronze["patients"]], as_of), "patients_cleaned", "silver")
+    providers = stage(silver.silver_providers(bronze["providers"]), "providers_cleaned", "silver")
+    transactions = stage(silver.silver_transactions(bronze["transactions"], codes),
                          "transactions_cleaned", "silver")
-    claims = stage(silver.silver_claims(raw["claims"], raw["claim_files"], codes),
-                   "claims_cleaned", "silver")
+    claims = stage(silver.silver_claims(bronze["claims"], None, codes), "claims_cleaned", "silver")
 
     previous = _previous_history(warehouse)
     history = (scd2_merge(previous, patients, as_of) if previous is not None
@@ -104,7 +111,8 @@ def medallion_run(spark: SparkSession, root: str, warehouse: Warehouse,
 
     warehouse.commit(staged)
     counts = {(s.layer, s.table_name): s.rows for s in staged}
-    rows = [(layer, name, counts[(layer, name)]) for layer, names in PUBLISHED.items()
-            for name in names]
+    reported = [(layer, name) for layer, names in PUBLISHED.items() for name in names]
+    reported += [("bronze", name) for name in bronze if name not in PUBLISHED["bronze"]]
+    rows = [(*table, counts[table]) for table in reported]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 

@@ -7,6 +7,7 @@ Each job is a pure ``DataFrame -> DataFrame`` function. Time is passed in as
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ..functions.cleansing import (age_on, composite_id, email_is_valid, money,
                                    parse_birth_date, parse_claim_timestamp,
                                    procedure_code_text, standardize_gender, standardize_phone,
                                    strip_space)
-from ..operators.conform import lowercase_columns, union_by_name
+from ..operators.conform import add_missing, lowercase_columns, union_by_name
 from ..operators.dedup import latest_per_key
 from ..sources.code_list import code_descriptions
 
@@ -97,6 +98,16 @@ def silver_providers(providers: DataFrame) -> DataFrame:
     return lowercase_columns(providers).distinct()
 
 
+#: Defaults of absent columns that are not null.
+ABSENT_TEXT = {"procedurecode": "Unknown", "source_file": "unknown"}
+
+
+def _with_absent(df: DataFrame, columns: Iterable[str], date_type: str) -> DataFrame:
+    """Add the source columns that ``df`` lacks; absent amounts become 0 when money is cleaned."""
+    return add_missing(df, {c: F.lit(ABSENT_TEXT.get(c)).cast(date_type if c.endswith("date") else "string")
+                            for c in columns})
+
+
 def _with_code_text(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Attach ``cpt_description`` and ``cpt_category`` by ``procedurecode``.
 
@@ -106,17 +117,18 @@ def _with_code_text(df: DataFrame, codes: DataFrame) -> DataFrame:
     return df.join(lookup, on="procedurecode", how="left")
 
 
-SILVER_TRANSACTION_COLUMNS = (
+TRANSACTION_COLUMNS = (
     "transactionid", "encounterid", "patientid", "providerid", "deptid", "visitdate",
     "servicedate", "paiddate", "visittype", "amount", "amounttype", "paidamount", "claimid",
     "payorid", "procedurecode", "icdcode", "lineofbusiness", "medicaidid", "medicareid",
-    "insertdate", "modifieddate", "source_db", "transaction_date", "cpt_description",
-    "cpt_category", "unified_patient_id")
+    "insertdate", "modifieddate", "source_db")
+SILVER_TRANSACTION_COLUMNS = (*TRANSACTION_COLUMNS, "transaction_date", "cpt_description", "cpt_category",
+                              "unified_patient_id")
 
 
 def clean_transaction_values(transactions: DataFrame) -> DataFrame:
     """The row-level part of transaction cleaning, without the code lookup."""
-    df = lowercase_columns(transactions)
+    df = _with_absent(lowercase_columns(transactions), TRANSACTION_COLUMNS, "date")
     return df.withColumns({
         "procedurecode": procedure_code_text("procedurecode"),
         "amount": money("amount"),
@@ -131,16 +143,18 @@ def silver_transactions(transactions: DataFrame, codes: DataFrame) -> DataFrame:
 
     Procedure codes become text, money becomes ``decimal(18,2)`` (null and
     NaN as 0), the service date becomes ``transaction_date``, and the code
-    list's description and category are attached.
+    list's description and category are attached. A column that the source
+    lacks is null, its procedure codes are ``Unknown`` and its amounts 0.
     """
     df = _with_code_text(clean_transaction_values(transactions), codes)
     return df.select(*SILVER_TRANSACTION_COLUMNS)
 
 
-SILVER_CLAIM_COLUMNS = (
+CLAIM_COLUMNS = (
     "claimid", "patientid", "encounterid", "providerid", "procedurecode", "claim_date",
     "amountclaimed", "amountapproved", "claimstatus", "insurancecompany", "payorid",
-    "source_file", "source_db", "cpt_description", "cpt_category", "unified_patient_id")
+    "source_file", "source_db")
+SILVER_CLAIM_COLUMNS = (*CLAIM_COLUMNS, "cpt_description", "cpt_category", "unified_patient_id")
 
 
 def claims_with_hospital(claims: DataFrame, claim_files: DataFrame) -> DataFrame:
@@ -155,16 +169,18 @@ def claims_with_hospital(claims: DataFrame, claim_files: DataFrame) -> DataFrame
     return joined.withColumnRenamed("_file_source_db", "source_db")
 
 
-def silver_claims(claims: DataFrame, claim_files: DataFrame, codes: DataFrame) -> DataFrame:
+def silver_claims(claims: DataFrame, claim_files: DataFrame | None, codes: DataFrame) -> DataFrame:
     """Clean claim rows; nothing is deduplicated.
 
-    The hospital comes from the file manifest, the claim date is parsed from
+    The hospital comes from the file manifest, or with none from the claims'
+    own ``source_db``. The claim date is parsed from
     its several layouts, amounts become ``decimal(18,2)``, procedure codes are
     stripped and described, and the cross-hospital patient id is derived.
     """
-    df = lowercase_columns(claims_with_hospital(claims, claim_files))
+    df = lowercase_columns(claims if claim_files is None else claims_with_hospital(claims, claim_files))
     if "claim_date" not in df.columns and "claimdate" in df.columns:
         df = df.withColumnRenamed("claimdate", "claim_date")
+    df = _with_absent(df, CLAIM_COLUMNS, "string")
     df = df.withColumns({
         "procedurecode": strip_space("procedurecode"),
         "claim_date": parse_claim_timestamp("claim_date"),

@@ -77,8 +77,11 @@ class TransactionStore:
         return True
 
 
+REFRESH_SCHEMA = "batch string, staged string, written boolean"
+
+
 def refresh_fact_partitions(spark: SparkSession, table_path: str, new_facts: DataFrame,
-                            staging_path: str, event_column: str = "transaction_date",
+                            staging_path: str, batch_id: str, event_column: str = "transaction_date",
                             sort_by: Sequence[str] = ("unified_patient_id",)) -> list:
     """Add ``new_facts`` to the day-partitioned fact table at ``table_path``.
 
@@ -88,8 +91,34 @@ def refresh_fact_partitions(spark: SparkSession, table_path: str, new_facts: Dat
     being read), then written back with dynamic partition overwrite, which
     leaves every other partition untouched. A day holding many new rows is
     split across tasks by ``sort_by`` ranges. Returns the touched days.
+
+    A log under ``staging_path`` records each batch when it is staged and when
+    it is written. Repeating a batch that stopped in between writes the same
+    staged rows again, and repeating a finished one changes nothing, so no row
+    is added twice. Finish a stopped batch before starting the next.
     """
-    new = with_partition_day(new_facts, event_column)
+    log = f"{staging_path}/log"
+    seen = read_log(spark, log, REFRESH_SCHEMA).where(F.col("batch") == batch_id).collect()
+    if any(r["written"] for r in seen):
+        return []
+    if seen:
+        staged = seen[0]["staged"]
+    else:
+        staged = f"{staging_path}/batch-{run_id()}"
+        _stage_touched_days(spark, table_path, with_partition_day(new_facts, event_column), staged)
+        append_rows(spark, log, [(batch_id, staged, False)], REFRESH_SCHEMA)
+    rows = spark.read.parquet(staged)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, PARTITION_COLUMN, *sort_by)
+     .sortWithinPartitions(PARTITION_COLUMN, *sort_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN).parquet(table_path))
+    append_rows(spark, log, [(batch_id, staged, True)], REFRESH_SCHEMA)
+    return [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+
+
+def _stage_touched_days(spark: SparkSession, table_path: str, new: DataFrame, staged: str) -> None:
+    """Write the stored and new rows of every day in ``new`` to ``staged``."""
     days = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
     stored = spark.read.parquet(table_path)
     present = [d for d in days if d is not None]
@@ -97,12 +126,4 @@ def refresh_fact_partitions(spark: SparkSession, table_path: str, new_facts: Dat
     if None in days:
         hit = hit | F.col(PARTITION_COLUMN).isNull()
     touched = stored.where(hit).unionByName(new.select(*stored.columns))
-    (touched.write.mode("errorifexists")
-     .partitionBy(PARTITION_COLUMN).parquet(staging_path))
-    staged = spark.read.parquet(staging_path)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (staged.repartitionByRange(n, PARTITION_COLUMN, *sort_by)
-     .sortWithinPartitions(PARTITION_COLUMN, *sort_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(table_path))
-    return days
+    touched.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(staged)

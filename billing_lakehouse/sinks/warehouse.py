@@ -118,6 +118,20 @@ class Warehouse:
         latest = F.max_by(F.struct(*cat.columns), F.col("version")).alias("_t")
         return cat.groupBy("layer", "table_name").agg(latest).select("_t.*")
 
+    def register_views(self) -> list[str]:
+        """Let SQL read the current tables by name, such as ``gold.fact_transactions``.
+
+        Each layer is a database and each table a view of its current version in the session's
+        catalog. Call it again after a publication to see the new versions.
+        """
+        names = []
+        for row in self.current().collect():
+            name = f"`{row['layer']}`.`{row['table_name']}`"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{row['layer']}` LOCATION '{self.root}/{row['layer']}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.fmt}.`{row['path']}`")
+            names.append(name.replace("`", ""))
+        return sorted(names)
+
     def location(self, name: str, layer: str | None = None) -> str:
         layer = layer or layer_for(name)
         row = (read_log(self.spark, self.catalog_path, CATALOG_SCHEMA)

@@ -24,6 +24,11 @@ def test_medallion_twice_keeps_history(spark, data_dir, tmp_path):
     second = {(r.layer, r.table_name): r.row_count for r in medallion_run(spark, root, wh).collect()}
     history2 = sorted(map(tuple, wh.read("dim_patients_scd").collect()), key=repr)
     assert first == second and history1 == history2
+    assert "gold.fact_transactions" in wh.register_views()
+    assert spark.sql("SELECT count(*) FROM gold.fact_transactions").first()[0] == tx
+    wh.save(wh.read("dim_date").limit(1), "dim_date")
+    wh.register_views()
+    assert spark.table("gold.dim_date").count() == 1
 
 
 def test_missing_table_publishes_nothing(spark, data_dir, tmp_path):

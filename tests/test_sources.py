@@ -14,7 +14,7 @@ from billing_lakehouse.sinks.csv_export import CSV_OPTIONS
 from billing_lakehouse.sources.claims_dir import CLAIM_COLUMNS, scan_claims_dir
 from billing_lakehouse.sources.code_list import scan_code_list
 from billing_lakehouse.sources.hospital_files import read_hospital_csv
-from billing_lakehouse.sources.jdbc import read_hospital_jdbc
+from billing_lakehouse.sources.jdbc import bounds_query, read_hospital_jdbc
 
 # Made-up claim rows; values hold commas and quotes on purpose.
 CLAIMS = [
@@ -122,6 +122,12 @@ def test_jdbc_slices_lose_and_repeat_nothing(spark):
     assert enc.where("source_db = 'hospital_b'").count() == 503
 
 
+@pytest.mark.parametrize("url, quoted", [("jdbc:mysql://h/d", "`Day`"), ("jdbc:postgresql://h/d", '"Day"')])
+def test_jdbc_bounds_are_quoted_for_the_database(spark, url, quoted):
+    assert bounds_query(spark, url, "visits", "Day") == (
+        f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM visits) b")
+
+
 def test_jdbc_missing_table_fails(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -149,6 +155,8 @@ def test_code_list_renames_and_strips(spark, tmp_path):
 
 def test_ingest_sources_error_policy(spark, tmp_path):
     from billing_lakehouse.plans.bronze import ingest_sources
+    from billing_lakehouse.plans.pipeline import run_layers
+    from billing_lakehouse.sinks.warehouse import Warehouse
     a, b, claims = tmp_path / "a", tmp_path / "b", tmp_path / "claims"
     _write_tables(spark, str(a))
     _write_tables(spark, str(b), skip=("encounters",))
@@ -165,6 +173,13 @@ def test_ingest_sources_error_policy(spark, tmp_path):
         ingest_sources(spark, readers, str(claims), manifest, codes)
     bronze = ingest_sources(spark, readers, str(claims), manifest, codes, on_error="skip")
     assert sorted(bronze) == ["claims", "cptcodes", "departments", "encounters", "patients",
-                              "providers", "transactions"]
+                              "providers", "skipped_sources", "transactions"]
+    assert [r.source_db for r in bronze["skipped_sources"].collect()] == ["hospital_b"]
     assert {r.source_db for r in bronze["transactions"].collect()} == {"hospital_a"}
     assert [r.source_db for r in bronze["claims"].collect()] == ["hospital_a"]
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    counts = {r.table_name: r.row_count for r in run_layers(spark, bronze, warehouse).collect()}
+    assert counts["fact_transactions"] == bronze["transactions"].count() > 0
+    assert counts["fact_claims"] == counts["skipped_sources"] == 1
+    cleaned = warehouse.read("transactions_cleaned").collect()  # the made-up source has few columns
+    assert {(r.procedurecode, r.visitdate) for r in cleaned} == {("Unknown", None)}

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from billing_lakehouse.plans import upsert
 from billing_lakehouse.plans.upsert import TransactionStore, latest_versions, refresh_fact_partitions
 from billing_lakehouse.sinks.facts import PARTITION_COLUMN, stage_fact
 from billing_lakehouse.sinks.warehouse import Warehouse
@@ -59,7 +61,7 @@ def test_store_resumes_at_next_batch(spark, tmp_path):
     assert _as_set(restarted.current()) == _as_set(latest_versions(rows))
 
 
-def test_refresh_rewrites_only_touched_partitions(spark, tmp_path):
+def test_refresh_rewrites_only_touched_partitions_once(spark, tmp_path, monkeypatch):
     def fact(ids_days):
         return spark.createDataFrame(
             [(f"T{i}", f"P{i % 3}", dt.datetime(2024, 1, d) if d else None, 1.0 * i) for i, d in ids_days],
@@ -70,8 +72,18 @@ def test_refresh_rewrites_only_touched_partitions(spark, tmp_path):
     staged = stage_fact(wh, "fact_transactions", old)
     untouched = os.path.join(staged.path, f"{PARTITION_COLUMN}=2024-01-01")
     before = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
-    days = refresh_fact_partitions(spark, staged.path, new, str(tmp_path / "staging"))
-    assert set(days) == {dt.date(2024, 1, 2), None}
+
+    def refresh():
+        return refresh_fact_partitions(spark, staged.path, new, str(tmp_path / "staging"), "late rows")
+
+    # The first run stops after it wrote the days, before it could record that.
+    steps = iter([upsert.append_rows])
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "append_rows", lambda *a: next(steps)(*a))
+        with pytest.raises(StopIteration):
+            refresh()
+    assert set(refresh()) == {dt.date(2024, 1, 2), None}
+    assert refresh() == []
     after = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
     assert before == after
     full = stage_fact(Warehouse(spark, str(tmp_path / "full")), "fact_transactions", old.unionByName(new))
