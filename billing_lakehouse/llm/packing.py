@@ -10,7 +10,6 @@ lengths that are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import base64
 import functools
 from collections.abc import Iterator
 
@@ -20,19 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pretokens of the byte-level vocabulary: contractions, words, numbers, symbols, spaces.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SEQUENCES_PER_TASK = 1 << 36
 
 
 @functools.lru_cache(maxsize=2)
-def tokenizer(ranks_path: str):
-    """The encoder of a ``.tiktoken`` rank file, loaded once per Python worker."""
-    import tiktoken
+def tokenizer(path: str):
+    """The encoder of a ``tokenizers`` JSON file, loaded once per Python worker."""
+    from tokenizers import Tokenizer
 
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Tokenizer.from_file(path)
 
 
 class WindowPacker:
@@ -84,7 +79,7 @@ class WindowPacker:
                     current = []
 
 
-def pack(docs: DataFrame, ranks_path: str, length: int = 2048, open_windows: int = 64,
+def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, open_windows: int = 64,
          end_token: int = 1) -> DataFrame:
     """Pieces of every document and their places in sequences of ``length`` tokens.
 
@@ -92,11 +87,13 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 2048, open_windows: int
     ``length``, ``ids`` (the token ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (the piece's place there).
     A document's tokens are those of its text and ``end_token``; a null text is
-    empty, so it still has that one. ``ranks_path`` must be readable on every
-    executor. A repeated row is packed again. Other columns are ignored.
+    empty, so it still has that one. An added token of the tokenizer, such as
+    ``<|endoftext|>``, is one token where a text holds it. ``tokenizer_path``, a
+    ``tokenizers`` JSON file, must be readable on every executor. A repeated row
+    is packed again. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = tokenizer(ranks_path), WindowPacker(length, open_windows)
+        encoder, packer = tokenizer(tokenizer_path), WindowPacker(length, open_windows)
         sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         rows: list[tuple] = []
         size = 0
@@ -121,8 +118,8 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 2048, open_windows: int
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                ids = np.append(ids, end_token).astype("<u4")
+                ids = encoder.encode(text.as_py() or "", add_special_tokens=False).ids
+                ids = np.array([*ids, end_token], "<u4")
                 for pieces in packer.add((doc_id, ids), len(ids)):
                     place(pieces)
                 if size >= 1 << 20:

@@ -58,10 +58,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Pack every document into sequences of 2048 tokens.
 
-    ``tokenizers`` is the folder of the vocabulary file, by default ``$TOKENIZER_DIR``.
+    ``tokenizers`` is the folder of the tokenizer's file, by default ``$TOKENIZER_DIR``.
     """
-    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return (packing.pack(_table(spark, root, "documents"), ranks)
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return (packing.pack(_table(spark, root, "documents"), path)
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                     "sequence_id", "offset"))
 

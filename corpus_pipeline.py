@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [("toxicity", drop_toxic), ("quality", drop_poor), ("near_copies", drop_near_copies),

@@ -110,9 +110,13 @@ def test_packing_round_trip(spark, odd_docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    reference.encode_special_tokens = True
-    pieces = packing.pack(odd_docs.coalesce(1), f"{folder}/byte_bpe_50k.tiktoken", open_windows=2).collect()
-    for row in odd_docs.collect():
+    # Made-up texts: an added token between words, and runs of white space too long for a backtracking search.
+    docs = odd_docs.union(spark.createDataFrame(
+        [(10, "one <|endoftext|> two", None, None, None), (11, " " * 1_200_000 + "x", None, None, None),
+         (12, "\n" * 1_200_000 + "x", None, None, None)], DOCS))
+    pieces = packing.pack(docs.coalesce(1), f"{folder}/byte_bpe_50k.json", open_windows=2).collect()
+    assert {p.doc_tokens for p in pieces if p.doc_id == 10} == {5}
+    for row in docs.collect():
         own = sorted((p for p in pieces if p.doc_id == row.doc_id), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
         assert ids == [*reference.encode(row.text or "", add_special_tokens=False).ids, 1]
@@ -186,8 +190,8 @@ def test_page_text_without_template(spark):
 def test_operations_take_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    for result in (fingerprints.version_fingerprints(docs), similar_sets.link_similar(docs), packing.pack(docs, ranks),
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for result in (fingerprints.version_fingerprints(docs), similar_sets.link_similar(docs), packing.pack(docs, tokenizer),
                    mixing.mix_sources(docs), main_text.extract_main_text(pages),
                    url_filter.judge_urls(pages, q.URL_RULES, pages.select("url"))):
         assert result.count() == 0
