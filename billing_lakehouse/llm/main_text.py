@@ -34,9 +34,9 @@ _OPEN_TAG_AT_END = re.compile(r"<[a-zA-Z/!][^<]*\Z")
 _RAW = frozenset("script style textarea title noscript template iframe svg".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset("article main".split())
-#: Elements that are no main text, by tag and by a word of their class, id or role.
+#: Elements that are no main text, by tag and, unless they wrap an article, by a class, id or role.
 _OTHER = frozenset("nav header footer aside form button select dialog menu head".split()) | _RAW
-_OTHER_WORDS = frozenset((
+_OTHER_NAMES = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter notice "
     "popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar "
@@ -52,21 +52,25 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "
 
 
 class _Element:
-    __slots__ = ("tag", "other", "article", "holds_article", "text_from", "hash")
+    __slots__ = ("tag", "other", "named", "article", "holds_article", "wraps_article", "text_from", "hash")
 
-    def __init__(self, tag: str, other: bool, article: bool, text_from: int):
-        self.tag, self.other, self.text_from = tag, other, text_from
+    def __init__(self, tag: str, other: bool, named: bool, article: bool, text_from: int):
+        self.tag, self.other, self.named, self.text_from = tag, other, named, text_from
         self.article = self.holds_article = article
+        self.wraps_article = tag in _ARTICLE
         self.hash = xxhash.xxh64(tag)
 
 
-def _is_other(tag: str, attributes: str) -> bool:
-    if tag in _OTHER:
-        return True
+def _is_named_other(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("body", "html") or tag in _ARTICLE:
         return False
-    words = " ".join(a or b or c for a, b, c in _KIND.findall(attributes)).lower()
-    return not _OTHER_WORDS.isdisjoint(re.split(r"[\s_-]+", words)) or bool(_HIDDEN.search(attributes))
+    names = " ".join(a or b or c for a, b, c in _KIND.findall(attributes)).lower()
+    return not _OTHER_NAMES.isdisjoint(names.split())
+
+
+def _is_other(tag: str, attributes: str) -> bool:
+    return tag in _OTHER or bool(attributes and tag not in ("body", "html") and tag not in _ARTICLE
+                                 and _HIDDEN.search(attributes))
 
 
 def _walk(page: str, closed: Callable[[_Element, list], None]) -> list[tuple[str, bool]]:
@@ -92,6 +96,10 @@ def _walk(page: str, closed: Callable[[_Element, list], None]) -> list[tuple[str
             if stack:
                 stack[-1].hash.update(element.hash.digest())
                 stack[-1].holds_article |= element.holds_article
+                stack[-1].wraps_article |= element.wraps_article
+            # An article inside another is a comment on it, so there the name still counts.
+            if element.named and not (element.wraps_article and all(e.tag != "article" for e in stack)):
+                del parts[element.text_from:]
             closed(element, parts)
             if element.tag not in _INLINE:
                 parts.append(("\n", element.article))
@@ -132,7 +140,7 @@ def _walk(page: str, closed: Callable[[_Element, list], None]) -> list[tuple[str
             continue
         up = stack[-1] if stack else None
         stack.append(_Element(name, bool(up and up.other) or _is_other(name, tag[3]),
-                              bool(up and up.article) or name in _ARTICLE, len(parts)))
+                              _is_named_other(name, tag[3]), bool(up and up.article) or name in _ARTICLE, len(parts)))
     close(0)
     return parts
 

@@ -187,6 +187,13 @@ def test_page_text_without_template(spark):
     assert got[20].text == got[21].text == "" and got[22].text == "a < b c" and got[22].n_chars == 7
 
 
+@pytest.mark.parametrize("name", ["no-sidebar", "content-sidebar-wrap", "has-header", "sidebar"])
+def test_layout_wrappers_keep_their_article(name):
+    page = f'<body><div class="{name}"><p>Menu</p><article><p>Text</p><div class="x share">Share</div></article></div>'
+    assert main_text.main_text(page) == "Text"
+    assert main_text.main_text('<article>Text<div id="comments"><article>Nice!</article></div></article>') == "Text"
+
+
 def test_operations_take_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
