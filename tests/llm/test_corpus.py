@@ -194,6 +194,20 @@ def test_layout_wrappers_keep_their_article(name):
     assert main_text.main_text('<article>Text<div id="comments"><article>Nice!</article></div></article>') == "Text"
 
 
+def _texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://h.org/{i}", page) for i, page in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_template_of_pages_without_article(spark):
+    copy = "<html><body><div>Only text</div><p>of a page</p></body></html>"
+    assert _texts(spark, [copy] * 6) == ["Only text of a page"] * 6
+    page = "<body><div>Menu</div><p><b>Note:</b> text {0}</p><table><tr><td>1</td><td>{0}</td></tr></table></body>"
+    many = [page.format(i) for i in range(6)] + [f"<body><p>Other {i}</p></body>" for i in range(60)]
+    assert _texts(spark, many)[:6] == [f"Note: text {i} 1 {i}" for i in range(6)]
+
+
 def test_operations_take_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
