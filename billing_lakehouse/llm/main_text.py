@@ -1,11 +1,12 @@
 """Extract the main text of web pages, without the template of their site.
 
-A first pass hashes the blocks of every page outside its article. Spark
+A first pass hashes the blocks of every page, inside its article too. Spark
 counts on how many different pages of a host each one occurs and whether it
 keeps its place there, and a second pass deletes those that do, together with
 elements that are no main text by their kind: navigation, headers, footers,
 sidebars, notices, adverts, forms, scripts, styles and reader comments. Copies
-of a page count once.
+of a page count once, and a passage that articles quote in different places
+stays.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def _read(page: str) -> tuple[list[str], list[_Block]]:
                 up.wraps_article |= element.wraps_article
                 if element.filled and not element.other and not dropped:
                     up.filled = True
-                    if not element.wraps_article and not element.article and element.tag not in _PARTS and (
+                    if not element.wraps_article and element.tag not in _PARTS and (
                             element.tag == "a" or element.tag not in _INLINE):
                         up.children.append((element.tag, element.hash.intdigest() - (1 << 63), element.text_from,
                                             len(parts)))

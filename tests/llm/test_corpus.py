@@ -200,6 +200,17 @@ def _texts(spark, pages: list[str]) -> list[str]:
     return [r.text for r in sorted(got, key=lambda r: r.page_id)]
 
 
+def test_template_inside_articles(spark):
+    # Made-up pages: a box that ends every article, and a passage that they quote in different places.
+    pages, want = [], []
+    for i in range(12):
+        own = [f"Own {i} {k}" for k in range(14)]
+        own.insert(i + 1, "Quoted")
+        pages.append("<article>" + "".join(f"<p>{x}</p>" for x in own) + "<div>Sign up <b>now</b></div></article>")
+        want.append(" ".join(own))
+    assert _texts(spark, pages) == want
+
+
 def test_template_of_pages_without_article(spark):
     copy = "<html><body><div>Only text</div><p>of a page</p></body></html>"
     assert _texts(spark, [copy] * 6) == ["Only text of a page"] * 6
