@@ -10,6 +10,7 @@ of the matrix rows of its n-grams.
 from __future__ import annotations
 
 import dataclasses
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,21 +25,19 @@ COLUMNS = 1 << 15
 UNKNOWN = "und"
 #: Characters scored in one go; a longer text is scored in several pieces.
 _PIECE = 1 << 20
-_FOLDED = 0x3000  # lower-casing by table; the scripts above it have no case
 
 
 def _fold_table() -> np.ndarray:
-    chars = [chr(i) for i in range(_FOLDED)]
-    return np.array([ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else ord(c) if c.isalpha() else 32
-                     for c in chars], np.uint32)
+    chars = map(chr, range(sys.maxunicode + 1))
+    return np.fromiter((32 if not c.isalpha() else ord(c.lower()) if len(c.lower()) == 1 else ord(c)
+                        for c in chars), np.uint32)
 
 
 _FOLD = _fold_table()
 
 
 def _characters(data: np.ndarray) -> np.ndarray:
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    return np.where(points < _FOLDED, _FOLD[np.minimum(points, _FOLDED - 1)], points)
+    return _FOLD[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
 
 
 def _columns(chars: np.ndarray) -> Iterator[np.ndarray]:

@@ -62,6 +62,8 @@ def test_languages_of_unseen_texts(spark, sf001, odd_docs):
     model = language.train(spark.read.parquet(f"{sf001}/documents.parquet"))
     odd = {r.doc_id: r for r in language.identify(odd_docs, model).collect()}
     assert [odd[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and len(odd) == 9
+    langs, score = model.predict(["🙂🙂", "１２３", "「」。", "𝟙 🙂", "漢字"])
+    assert langs[:4] == ["und"] * 4 and not score[:4].any() and langs[4] != "und"
 
 
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
