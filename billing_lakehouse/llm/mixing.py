@@ -48,9 +48,13 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_E
 
 
 def _draw(weight) -> F.Column:
-    """1 - u ** (1 / weight), so that the best draws come first."""
+    """A number from 0 to below 1 that falls as ``u ** (1 / weight)`` rises, so that the best draws come first.
+
+    It is made from the logarithm, since the power itself rounds to 0 for low weights.
+    """
     u = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return 1 - F.pow(u, 1 / weight)
+    cost = -F.log(u) / weight
+    return cost / (1 + cost)
 
 
 def measured(docs: DataFrame, keep: Sequence[str] = ("doc_id", "source")) -> DataFrame:

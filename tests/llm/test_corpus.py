@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from billing_lakehouse.llm import (exact_search, fingerprints, language, main_text, mixing, packing, similar_sets,
                                    site_quality, toxicity, url_filter)
@@ -158,6 +159,11 @@ def test_mixture_meets_its_targets(spark, sf001, odd_docs):
     assert len(odd) == 9 and odd[1]["size"] == odd[3]["size"] == odd[1].taken == 0
 
 
+def test_documents_of_low_weight_can_be_drawn(spark):
+    draws = spark.range(20_000).withColumnRenamed("id", "doc_id").select(mixing._draw(F.lit(0.1)).alias("draw"))
+    assert draws.where("draw >= 0 and draw < 1").distinct().count() == 20_000
+
+
 def test_url_rules_and_list(spark):
     urls = [None, "no scheme", "http://WWW.Example.com/en/1?x#y", "http://a.example.com/en/1", "http://a.com", "x://b.com/?q",
             "http://m.x.net/es/1", "http://spam.org/a/", "https://www.spam.org/a?b=1", "http://ok.org/a"]
