@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir, run_id
 from . import (exact_search, fingerprints, language, main_text, mixing, packing, similar_sets, site_quality,
-               toxicity, url_filter)
+               toxicity, url_filter, web_archive)
 from .storage import labelled_texts
 
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -95,3 +96,21 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, root, "pages"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to web archives, equal pages once, and read the archives back."""
+    pages = _table(spark, root, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    records = web_archive.with_revisits(pages).select(
+        F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"), "url", "payload",
+        F.concat(F.lit("urn:page:"), F.col("refers_to").cast("string")).alias("refers_to"))
+    folder = f"{checkpoint_dir(spark)}/archives-{run_id()}"
+    web_archive.write_archives(records, folder, date="1970-01-01T00:00:00Z")
+
+    def page(record_id: str) -> Column:
+        return F.substring_index(record_id, ":", -1).try_cast("long")
+    read = web_archive.read_archives(spark, folder)
+    whole = F.coalesce("problem", F.when(F.col("record_id").isNull(), F.lit("record without id")))
+    return (read.where(F.when(whole.isNotNull(), F.raise_error(whole)).otherwise(F.lit(True)).cast("boolean"))
+            .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    page("refers_to").alias("refers_to")))
