@@ -102,11 +102,12 @@ def _frames(date: str):
     return write
 
 
-def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
+def with_revisits(pages: DataFrame, least_bytes: int = 1000, archive_bytes: int = 1 << 26) -> DataFrame:
     """Add ``refers_to`` to ``(page_id, payload)`` rows: the largest id with an equal payload, if it is another.
 
     Payloads shorter than ``least_bytes`` refer to none, and neither do rows without ``page_id``. Payloads
-    are told apart by SHA-256. Only ids and digests are grouped; payloads are moved once, by ``page_id``.
+    are told apart by SHA-256. Only ids and digests are grouped. Payloads are moved once, by ``page_id``,
+    into partitions of about ``archive_bytes``, each of which can become one archive.
     """
     long = pages.where(F.octet_length("payload") >= least_bytes).where("page_id is not null")
     digests = long.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
@@ -116,21 +117,21 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     revisits = revisits.groupBy("page_id").agg(F.collect_set("revisit").alias("revisits"))
     own = F.unhex(F.sha2("payload", 256))
     match = F.filter("revisits", lambda r: r["digest"] == own)
-    return (pages.join(revisits, "page_id", "left")
+    total = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    return (pages.repartition(total // archive_bytes + 1, "page_id").join(revisits, "page_id", "left")
             .withColumn("refers_to", F.when(F.col("revisits").isNotNull(), F.get(match, F.lit(0))["refers_to"]))
             .drop("revisits"))
 
 
-def write_archives(records: DataFrame, folder: str, date: str, archive_bytes: int = 1 << 26) -> None:
-    """Write ``(record_id, url, payload, refers_to)`` rows to new archives in ``folder``.
+def write_archives(records: DataFrame, folder: str, date: str) -> None:
+    """Write ``(record_id, url, payload, refers_to)`` rows to new archives in ``folder``, one per partition.
 
     A record with ``refers_to``, another record's id, becomes a revisit and leaves its payload out. A null payload is
-    empty and a null url is left out. ``date`` is every record's capture time. Archives
-    hold payloads of about ``archive_bytes``, so that one task can read an archive whole.
+    empty and a null url is left out. ``date`` is every record's capture time.
+    One task reads an archive whole, so partitions should not be much larger than :func:`with_revisits` makes them.
     """
     records = records.select("record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"), "refers_to")
-    total = records.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    (records.repartition(total // archive_bytes + 1, "record_id").mapInArrow(_frames(date), "frame binary")
+    (records.mapInArrow(_frames(date), "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", _SEPARATOR).text(folder))
 
 
