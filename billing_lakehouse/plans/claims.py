@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleansing import first_letter_upper, money_text, strip_space
@@ -69,3 +69,30 @@ def denial_rate_by_procedure(final_claims: DataFrame) -> DataFrame:
         F.count_if(denied).alias("denied"),
         F.sum(F.when(denied, money_text("AmountClaimed"))).cast("decimal(38,2)").alias("denied_claimed"))
     return agg.withColumn("denial_rate", F.col("denied").cast("double") * 100.0 / F.col("settled"))
+
+
+def resubmission_turnaround(silver_claims: DataFrame) -> DataFrame:
+    """Per payor of the first denial: denied and resubmitted claims, mean days to the resubmission, and how many end approved.
+
+    A claim is denied on the first day with a denied row, and resubmitted by its first later row. It ends
+    approved if a row of its last day is approved. Claim dates decide, not the files' arrival. Rows are
+    reduced to one per claim and day first, so a claim repeated many times stays small.
+    """
+    claim = ["source_db", "claimid"]
+    status = F.lower(strip_space("claimstatus"))
+    denied = status == "denied"
+    days = (silver_claims.where("source_db IS NOT NULL AND claim_date IS NOT NULL")
+            .groupBy(*claim, F.col("claim_date").cast("date").alias("day"))
+            .agg(F.max(F.coalesce(denied, F.lit(False))).alias("denied"),
+                 F.max(F.coalesce(status == "approved", F.lit(False))).alias("approved"),
+                 F.min(F.when(denied, F.col("payorid"))).alias("payorid")))
+    denial = F.min(F.when(F.col("denied"), F.struct("day", "payorid"))).over(Window.partitionBy(*claim))
+    later = F.when(F.col("day") > F.col("denial.day"), F.col("day"))
+    claims = (days.withColumn("denial", denial).where("denial IS NOT NULL").groupBy(*claim)
+              .agg(F.max("denial").alias("denial"), F.min(later).alias("again"), F.max(F.struct("day", "approved")).alias("last")))
+    again = F.col("again").isNotNull()
+    counts = claims.groupBy(F.col("denial.payorid").alias("payorid")).agg(
+        F.count("*").alias("denied_claims"), F.count("again").alias("resubmitted_claims"),
+        F.avg(F.datediff("again", "denial.day")).alias("avg_days"), F.count_if(again & F.col("last.approved")).alias("approved"))
+    share = F.when(F.col("resubmitted_claims") > 0, F.col("approved") * 100.0 / F.col("resubmitted_claims"))
+    return counts.withColumn("approved_share", share).drop("approved")

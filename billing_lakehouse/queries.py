@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .operators.conform import conform_schema as _conform
 from .operators.keys import with_file_ordinal
 from .plans import claims as claim_plans
-from .plans import kpis, patients, reports
+from .plans import charges, forecast, kpis, patients, reports
 from .plans.model import BillingModel
 from .plans import audit, bronze, denials, history, pipeline
 from .session import run_id, warehouse_root
@@ -294,6 +294,25 @@ def procedure_denials(spark: SparkSession, root: str) -> DataFrame:
         claim_plans.final_claim_rows(m.raw("claims"), m.raw("claim_files")))
 
 
+def resubmissions(spark: SparkSession, root: str) -> DataFrame:
+    return claim_plans.resubmission_turnaround(_model(spark, root).silver_claims)
+
+
+# Charges -----------------------------------------------------------------------
+
+def charge_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return charges.charge_outliers(_model(spark, root).silver_transactions)
+
+
+def charge_completeness(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return charges.encounter_charge_completeness(m.raw("encounters"), m.raw("billing_transactions"))
+
+
+def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.collections_forecast(_model(spark, root).silver_transactions)
+
+
 # Patient row checks --------------------------------------------------------------
 
 def person_ids(spark: SparkSession, root: str) -> DataFrame:
