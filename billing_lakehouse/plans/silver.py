@@ -126,15 +126,24 @@ SILVER_TRANSACTION_COLUMNS = (*TRANSACTION_COLUMNS, "transaction_date", "cpt_des
                               "unified_patient_id")
 
 
+def _patient_id(columns: Iterable[str]) -> F.Column:
+    """The cross-hospital patient id, or one text for all rows of a source without patient ids."""
+    return composite_id("patientid", "source_db") if {"patientid", "source_db"} <= set(columns) else F.lit("Unknown")
+
+
 def clean_transaction_values(transactions: DataFrame) -> DataFrame:
     """The row-level part of transaction cleaning, without the code lookup."""
-    df = _with_absent(lowercase_columns(transactions), TRANSACTION_COLUMNS, "date")
+    df = lowercase_columns(transactions)
+    patient_id = _patient_id(df.columns)
+    if "servicedate" not in df.columns and "transactiondate" in df.columns:
+        df = df.withColumn("servicedate", F.col("transactiondate").cast("date"))
+    df = _with_absent(df, TRANSACTION_COLUMNS, "date")
     return df.withColumns({
         "procedurecode": procedure_code_text("procedurecode"),
         "amount": money("amount"),
         "paidamount": money("paidamount"),
         "transaction_date": F.col("servicedate").cast("timestamp_ntz"),
-        "unified_patient_id": composite_id("patientid", "source_db"),
+        "unified_patient_id": patient_id,
     })
 
 
@@ -144,7 +153,8 @@ def silver_transactions(transactions: DataFrame, codes: DataFrame) -> DataFrame:
     Procedure codes become text, money becomes ``decimal(18,2)`` (null and
     NaN as 0), the service date becomes ``transaction_date``, and the code
     list's description and category are attached. A column that the source
-    lacks is null, its procedure codes are ``Unknown`` and its amounts 0.
+    lacks is null, but procedure codes and ``unified_patient_id`` are then ``Unknown`` and
+    amounts 0. A service date may also be named ``TransactionDate``.
     """
     df = _with_code_text(clean_transaction_values(transactions), codes)
     return df.select(*SILVER_TRANSACTION_COLUMNS)
@@ -180,12 +190,13 @@ def silver_claims(claims: DataFrame, claim_files: DataFrame | None, codes: DataF
     df = lowercase_columns(claims if claim_files is None else claims_with_hospital(claims, claim_files))
     if "claim_date" not in df.columns and "claimdate" in df.columns:
         df = df.withColumnRenamed("claimdate", "claim_date")
+    patient_id = _patient_id(df.columns)
     df = _with_absent(df, CLAIM_COLUMNS, "string")
     df = df.withColumns({
         "procedurecode": strip_space("procedurecode"),
         "claim_date": parse_claim_timestamp("claim_date"),
         "amountclaimed": money_text("amountclaimed"),
         "amountapproved": money_text("amountapproved"),
-        "unified_patient_id": composite_id("patientid", "source_db"),
+        "unified_patient_id": patient_id,
     })
     return _with_code_text(df, codes).select(*SILVER_CLAIM_COLUMNS)

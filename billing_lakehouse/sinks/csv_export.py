@@ -6,16 +6,16 @@ commas, quotes and line breaks inside values survive a round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Writer and reader options shared by every export.
+#: Writer and reader options shared by every export. A reader that may meet line breaks
+#: inside values needs :func:`line_options` as well.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
@@ -24,6 +24,21 @@ CSV_OPTIONS = {
 }
 
 
+def breaks_value(line: Column) -> Column:
+    """Whether a value goes on after this line of a CSV file: then the line has an odd number of quotes."""
+    return F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+
+
+def line_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Reader options for the CSV files at ``path``.
+
+    One task must read a whole file if a value holds a line break. Other files can be split, so
+    the lines are searched first, which all tasks share.
+    """
+    broken = not spark.read.text(path).where(breaks_value(F.col("value"))).isEmpty()
+    return {"multiLine": str(broken).lower()}
+
+
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` to the folder ``path`` (replacing an earlier export) and
     return the number of data lines written."""
@@ -44,7 +59,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str | N
                     strict: bool = False) -> DataFrame:
     """Read an export folder. With ``schema`` values are typed; with
     ``strict`` a value that does not fit its type fails the read."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).options(**line_options(spark, path))
     if strict:
         reader = reader.option("mode", "FAILFAST")
     if schema is not None:

@@ -5,7 +5,7 @@ in one CSV scan would align values by position and silently swap them, so
 the scan first learns each file's header in one Spark job (collecting only
 a file-to-header map, one row per file), groups files by layout, reads
 each layout with a schema in that layout's own order, and aligns the
-groups by name.
+groups by name. A file without line breaks inside its values can be read by several tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.conform import union_by_name
-from ..sinks.csv_export import CSV_OPTIONS
+from ..sinks.csv_export import CSV_OPTIONS, breaks_value
 
 #: Output columns of a claim file, in order.
 CLAIM_COLUMNS = ("ClaimID", "PatientID", "EncounterID", "ProviderID", "ProcedureCode",
@@ -29,18 +29,19 @@ CLAIM_COLUMNS = ("ClaimID", "PatientID", "EncounterID", "ProviderID", "Procedure
 HEADER_ALIASES = {c.lower(): c for c in CLAIM_COLUMNS} | {"claim_date": "ClaimDate"}
 
 
-def file_headers(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The first line of every ``*.csv`` file directly in ``folder``.
+def file_headers(spark: SparkSession, folder: str) -> dict[str, tuple[str, bool]]:
+    """The first line of every ``*.csv`` file directly in ``folder``, and whether a value of
+    the file holds a line break.
 
     Empty files have no first line and are left out.
     """
     lines = (spark.read.text(f"{folder.rstrip('/')}/*.csv")
              .select("value", F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_block_start").alias("start"),
-                     F.monotonically_increasing_id().alias("pos"))
-             .where(F.col("start") == 0))
-    firsts = lines.groupBy("path").agg(F.min_by("value", "pos").alias("header"))
-    return {unquote(r["path"]): r["header"] for r in firsts.collect()}
+                     F.monotonically_increasing_id().alias("pos")))
+    first = F.min(F.when(F.col("start") == 0, F.struct("pos", "value"))).alias("first")
+    files = lines.groupBy("path").agg(first, F.max(breaks_value(F.col("value"))).alias("broken"))
+    return {unquote(r["path"]): (r["first"]["value"], r["broken"]) for r in files.collect()}
 
 
 def _split_header(header: str) -> tuple[str, ...]:
@@ -62,13 +63,13 @@ def scan_claims_dir(spark: SparkSession, folder: str) -> DataFrame:
     headers = file_headers(spark, folder)
     if not headers:
         raise FileNotFoundError(f"no readable claim file in {folder}")
-    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, header in headers.items():
-        layouts[_split_header(header)].append(path)
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+    for path, (header, broken) in headers.items():
+        layouts[_split_header(header), broken].append(path)
     frames = []
-    for columns, paths in sorted(layouts.items()):
+    for (columns, broken), paths in sorted(layouts.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        df = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+        df = (spark.read.options(**CSV_OPTIONS, multiLine=str(broken).lower()).option("enforceSchema", "false")
               .schema(schema).csv(sorted(paths)))
         known = {c: HEADER_ALIASES[c.lower()] for c in columns if c.lower() in HEADER_ALIASES}
         frames.append(df.select(*[F.col(f"`{c}`").alias(out) for c, out in known.items()],

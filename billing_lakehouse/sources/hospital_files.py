@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sinks.csv_export import CSV_OPTIONS
+from ..sinks.csv_export import CSV_OPTIONS, line_options
 
 #: Source column types by column name; every other column is text.
 COLUMN_TYPES: dict[str, T.DataType] = {
@@ -34,9 +34,10 @@ def typed_schema(columns: Sequence[str]) -> T.StructType:
 
 
 def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV file, typing its columns by name."""
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    """Read a headered CSV file, typing its columns by name. Several tasks read a large file
+    unless a value holds a line break."""
+    header = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path).columns
+    return (spark.read.options(**CSV_OPTIONS).options(**line_options(spark, path)).option("mode", "FAILFAST")
             .option("enforceSchema", "false").schema(typed_schema(header)).csv(path))
 
 

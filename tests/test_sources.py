@@ -6,14 +6,16 @@ import datetime as dt
 import os
 import uuid
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from billing_lakehouse.plans.silver import silver_transactions
 from billing_lakehouse.sinks.csv_export import CSV_OPTIONS
 from billing_lakehouse.sources.claims_dir import CLAIM_COLUMNS, scan_claims_dir
 from billing_lakehouse.sources.code_list import scan_code_list
-from billing_lakehouse.sources.hospital_files import read_hospital_csv
+from billing_lakehouse.sources.hospital_files import read_hospital_csv, read_typed_csv
 from billing_lakehouse.sources.jdbc import bounds_query, read_hospital_jdbc
 
 # Made-up claim rows; values hold commas and quotes on purpose.
@@ -183,3 +185,35 @@ def test_ingest_sources_error_policy(spark, tmp_path):
     assert counts["fact_claims"] == counts["skipped_sources"] == 1
     cleaned = warehouse.read("transactions_cleaned").collect()  # the made-up source has few columns
     assert {(r.procedurecode, r.visitdate) for r in cleaned} == {("Unknown", None)}
+
+
+def test_large_csv_files_are_split(spark, tmp_path):
+    """A file is read by several tasks unless one of its made-up values holds a line break."""
+    header, names = "PatientID,FirstName", {"plain": 'A "quoted" name', "broken": "two\nlines"}
+    for kind, name in names.items():
+        escaped = name.replace('"', '""')
+        (tmp_path / f"{kind}.csv").write_text("\n".join([header, *[f'P{i},"{escaped}"' for i in range(5000)]]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        tables = {kind: read_typed_csv(spark, str(tmp_path / f"{kind}.csv")) for kind in names}
+        assert tables["plain"].rdd.getNumPartitions() > 3 and tables["broken"].rdd.getNumPartitions() == 1
+        for kind, df in tables.items():
+            rows = df.collect()
+            assert len(rows) == 5000 and {r.FirstName for r in rows} == {names[kind]}
+        claims = scan_claims_dir(spark, str(tmp_path))
+        assert claims.count() == 10_000 and claims.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_absent_transaction_columns_get_defaults(spark):
+    """A made-up export without codes, payments and patients, whose date has another name."""
+    codes = spark.createDataFrame([("1", "Lab", "Test", "Active")], "procedurecode string, procedure_code_category string, "
+                                  "procedure_description string, code_status string")
+    rows = [("T1", dt.date(2024, 1, 5), 2.5, "a"), ("T1", dt.date(2024, 1, 5), 2.5, "a"), ("T2", None, float("nan"), "a")]
+    for schema in ("TransactionID string, TransactionDate date, Amount double, source_db string",
+                   "TRANSACTIONID string, transactiondate date, AMOUNT double, SOURCE_DB string"):
+        got = silver_transactions(spark.createDataFrame(rows, schema), codes).select(
+            "transactionid", "transaction_date", "amount", "paidamount", "procedurecode", "cpt_description", "unified_patient_id")
+        first = ("T1", dt.datetime(2024, 1, 5), Decimal("2.50"), Decimal(0), "Unknown", None, "Unknown")
+        assert sorted(map(tuple, got.collect()), key=str) == [first, first, ("T2", None, Decimal(0), Decimal(0), "Unknown", None, "Unknown")]
