@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.conform import conform_schema as _conform
-from .operators.keys import with_file_ordinal
+from .operators.keys import first_in_file_order, with_file_ordinal
 from .plans import claims as claim_plans
-from .plans import charges, forecast, kpis, patients, reports
+from .plans import charges, forecast, kpis, patients, persons, reports
 from .plans.model import BillingModel
-from .plans import audit, bronze, denials, history, pipeline
+from .plans import audit, bronze, denials, history, pipeline, sql_kpis
 from .session import run_id, warehouse_root
 from .sinks import csv_export, facts
 from .sinks.warehouse import Warehouse
@@ -350,10 +351,47 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return patients.identity_clusters(_patient_exports(m), m.silver_patients)
 
 
+def _person_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the person table and the crosswalk together; return both as written."""
+    m, wh = _model(spark, root), Warehouse(spark)
+    clusters = patients.identity_clusters(_patient_exports(m), m.silver_patients)
+    crosswalk = wh.stage(persons.person_crosswalk(clusters), "person_crosswalk", "gold")
+    ids = spark.read.parquet(crosswalk.path)
+    index = wh.stage(persons.master_patient_index(_patient_exports(m), ids), "master_patient_index", "gold")
+    wh.commit([crosswalk, index])
+    return spark.read.parquet(index.path), ids
+
+
+def person_index(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one best record per person and the crosswalk from every patient id; return the records."""
+    return _person_tables(spark, root)[0]
+
+
+#: Session setting that holds the secret behind patient tokens. Spark hides settings so named in its logs.
+TOKEN_SECRET_CONF = "spark.billing_lakehouse.token.secret"
+
+
+def research_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Publish and return billing lines that follow a person across hospitals without telling who it is.
+
+    The secret is ``spark.billing_lakehouse.token.secret``. Without that setting a random one is drawn and
+    forgotten, so tokens agree within this extract but with no other.
+    """
+    secret = (spark.conf.get(TOKEN_SECRET_CONF, None) or secrets.token_hex(32)).encode()
+    index, crosswalk = _person_tables(spark, root)
+    extract = persons.deidentified_extract(_model(spark, root).silver_transactions, index, crosswalk, secret)
+    return _published(spark, extract, "research_extract", "gold")
+
+
 def code_list_ordinals(spark: SparkSession, root: str) -> DataFrame:
     return with_file_ordinal(spark.read.parquet(table_path(root, "cpt_codes")))
 
 
+def first_listed_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code list with each code's first listing only, before any revised description."""
+    return first_in_file_order(spark.read.parquet(table_path(root, "cpt_codes")), ["cpt_code"])
+
+
 # Publication -------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession) -> Warehouse:
@@ -453,3 +491,19 @@ def denial_scores(spark: SparkSession, root: str) -> DataFrame:
 def medallion(spark: SparkSession, root: str) -> DataFrame:
     """Run and publish every layer into the session's warehouse."""
     return pipeline.medallion_run(spark, root, _warehouse(spark))
+
+
+def clean_layers_export(spark: SparkSession, root: str) -> DataFrame:
+    """Run every layer, then export the silver and gold tables as CSV folders under the warehouse root."""
+    wh = _warehouse(spark)
+    pipeline.medallion_run(spark, root, wh)
+    names = {*pipeline.PUBLISHED["silver"], *pipeline.PUBLISHED["gold"]}
+    return csv_export.export_layers(wh, f"{warehouse_root(spark)}/exports", names=names)
+
+
+def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Run every layer, name its tables in the session's catalog and ask for the headline KPIs in SQL."""
+    wh = _warehouse(spark)
+    pipeline.medallion_run(spark, root, wh)
+    wh.register_views()
+    return sql_kpis.headline_kpis(spark)

@@ -6,10 +6,14 @@ commas, quotes and line breaks inside values survive a round trip.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from .warehouse import Warehouse
+
 #: Writer and reader options shared by every export. A reader that may meet line breaks
 #: inside values needs :func:`line_options` as well.
 CSV_OPTIONS = {
@@ -55,6 +59,20 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def export_layers(warehouse: Warehouse, folder: str, layers: Sequence[str] = ("silver", "gold"),
+                  names: Collection[str] | None = None) -> DataFrame:
+    """Export the current version of every table of ``layers`` to ``<folder>/<layer>/<table>``.
+
+    ``names`` restricts the export to these tables. One row per table with the records written.
+    An earlier export of a table is replaced.
+    """
+    tables = warehouse.current().where(F.col("layer").isin(*layers)).orderBy("layer", "table_name").collect()
+    counts = [(t["layer"], t["table_name"], export_csv(warehouse.read(t["table_name"], t["layer"]),
+                                                       f"{folder.rstrip('/')}/{t['layer']}/{t['table_name']}"))
+              for t in tables if names is None or t["table_name"] in names]
+    return warehouse.spark.createDataFrame(counts, "layer string, table_name string, rows_written bigint")
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str | None = None,
                     strict: bool = False) -> DataFrame:
     """Read an export folder. With ``schema`` values are typed; with

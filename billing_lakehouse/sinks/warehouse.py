@@ -98,6 +98,10 @@ class Warehouse:
         rows = [(s.layer, s.table_name, s.path, s.rows, s.version, s.partition_by, now)
                 for s in staged]
         append_rows(self.spark, self.catalog_path, rows, CATALOG_SCHEMA)
+        named = {layer for layer in {s.layer for s in staged} if self._names(layer)}
+        if named:
+            self._name_tables(self.current().where(F.col("layer").isin(*named) & F.col("table_name").isin(
+                *[s.table_name for s in staged])))
 
     def save(self, df: DataFrame, name: str, layer: str | None = None,
              partition_by: str | None = None, sort_by: Sequence[str] = ()) -> StagedTable:
@@ -118,20 +122,33 @@ class Warehouse:
         latest = F.max_by(F.struct(*cat.columns), F.col("version")).alias("_t")
         return cat.groupBy("layer", "table_name").agg(latest).select("_t.*")
 
-    def register_views(self) -> list[str]:
-        """Let SQL read the current tables by name, such as ``gold.fact_transactions``.
+    def _names(self, layer: str) -> bool:
+        """Whether the session's catalog has a database for ``layer`` that names this warehouse's tables."""
+        catalog = self.spark.catalog
+        return catalog.databaseExists(layer) and catalog.getDatabase(layer).description == self.root
 
-        Each layer is a database and each table a view of its current version in the session's
-        catalog. Call it again after a publication to see the new versions.
-        """
+    def _name_tables(self, tables: DataFrame) -> list[str]:
+        """Point each table's name at its current version."""
         names = []
-        for row in self.current().collect():
+        for row in tables.collect():
             name = f"`{row['layer']}`.`{row['table_name']}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{row['layer']}` LOCATION '{self.root}/{row['layer']}'")
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.fmt}.`{row['path']}`")
             names.append(name.replace("`", ""))
         return sorted(names)
 
+    def register_views(self) -> list[str]:
+        """Let SQL read the current tables by name, such as ``gold.fact_transactions``.
+
+        Each layer is a database and each table a view of its current version in the session's
+        catalog. From then on every commit to this warehouse points the names at the new versions, so a
+        statement keeps working and sees the new rows. A session has one warehouse behind its names: the last registered.
+        """
+        tables = self.current()
+        for layer in {row["layer"] for row in tables.select("layer").distinct().collect()}:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"COMMENT ON DATABASE `{layer}` IS '{self.root}'")
+        return self._name_tables(tables)
+
     def location(self, name: str, layer: str | None = None) -> str:
         layer = layer or layer_for(name)
         row = (read_log(self.spark, self.catalog_path, CATALOG_SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.cleansing import strip_space
 from ..sinks.commits import path_missing
+from ..sinks.csv_export import read_csv_export
 
 #: Output columns of the code list scan.
 CODE_LIST_COLUMNS = ("procedurecode", "procedure_code_category",
@@ -34,11 +35,16 @@ def normalize_code_list(raw: DataFrame, code_column: str = "cpt_code") -> DataFr
                      "procedure_code_category", "procedure_description", "code_status")
 
 
+def read_code_list(spark: SparkSession, path: str) -> DataFrame:
+    """The code list as it is stored: a headered CSV file if ``path`` ends in ``.csv``, else Parquet."""
+    return read_csv_export(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+
+
 def scan_code_list(spark: SparkSession, path: str, code_column: str = "cpt_code") -> DataFrame:
     """Read the code list at ``path``; an absent list gives an empty table
     with the same columns."""
     try:
-        raw = spark.read.parquet(path)
+        raw = read_code_list(spark, path)
         _ = raw.schema  # resolve now, so an absent path is caught here
     except AnalysisException as error:
         if not path_missing(error):

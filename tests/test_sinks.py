@@ -9,10 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from billing_lakehouse.plans.sql_kpis import headline_kpis
 from billing_lakehouse.sinks import csv_export
 from billing_lakehouse.sinks.facts import PARTITION_COLUMN, partition_counts, publish_facts
 from billing_lakehouse.sinks.republish import TABLE_SCHEMAS, republish_from_csv
@@ -122,3 +124,48 @@ def test_csv_export_keeps_edge_spaces(spark, tmp_path):
     csv_export.export_csv(spark.createDataFrame(rows, "t string, n int"), str(tmp_path / "out"))
     back = csv_export.read_csv_export(spark, str(tmp_path / "out"), "t string, n int")
     assert sorted((r.t, r.n) for r in back.collect()) == sorted(rows)
+
+
+def test_names_follow_every_replacement(spark, tmp_path):
+    wh, other = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "other"))
+    wh.save(spark.range(5), "dim_day")
+    wh.register_views()
+    rows = "SELECT count(*) FROM gold.dim_day"
+    assert spark.sql(rows).first()[0] == 5
+    Warehouse(spark, wh.root).save(spark.range(2), "dim_day")
+    other.save(spark.range(9), "dim_day")  # another warehouse leaves the names alone
+    assert spark.sql(rows).first()[0] == 2
+    wh.save(spark.range(3), "dim_new")
+    assert spark.sql("SELECT count(*) FROM gold.dim_new").first()[0] == 3
+    other.register_views()
+    assert spark.sql(rows).first()[0] == 9
+
+
+def test_headline_kpis_in_sql(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    charges = [("a", Decimal("1.50")), ("a", Decimal("1.50")), ("b", Decimal("-1.00"))]
+    wh.publish({"fact_transactions": spark.createDataFrame(charges, "source_db string, amount decimal(18,2)"),
+                "fact_claims": spark.createDataFrame([("Approved",), ("approved",), (None,), ("Approved",)], "claimstatus string"),
+                "dim_patients": spark.createDataFrame([("x",), ("x",), ("y",)], "unified_patient_id string")})
+    wh.register_views()
+    def answers():
+        return {(r.kpi, r.source_db): r.value for r in headline_kpis(spark).collect()}
+    assert answers() == {("total_revenue", None): 2.0, ("revenue_by_hospital", "a"): 3.0, ("revenue_by_hospital", "b"): -1.0,
+                         ("approval_rate", None): 50.0, ("patient_volume", None): 2.0}
+    wh.publish({name: wh.read(name).limit(0) for name in ("fact_transactions", "fact_claims", "dim_patients")})
+    assert answers() == {("total_revenue", None): None, ("approval_rate", None): None, ("patient_volume", None): 0.0}
+
+
+def test_layers_survive_a_csv_round_trip(spark, tmp_path):
+    """Made-up texts that CSV easily alters."""
+    texts = [" a ", 'say "x", y', "back\\slash\\", 'end\\"', "two\nlines", "two\r\nlines", "\r", "Größe 东", "a,b", "\t", "'", "#", "NULL", None, "x", "x"]
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.save(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string"), "dim_text")
+    wh.save(spark.createDataFrame([("é\\", t) for t in texts], "first string, t string"), "texts_cleaned")
+    wh.save(spark.range(1), "providers")
+    for _ in range(2):
+        out = csv_export.export_layers(wh, str(tmp_path / "out"))
+        assert [tuple(r) for r in out.collect()] == [("gold", "dim_text", len(texts)), ("silver", "texts_cleaned", len(texts))]
+    for layer, name in (("gold", "dim_text"), ("silver", "texts_cleaned")):
+        back = csv_export.read_csv_export(spark, str(tmp_path / "out" / layer / name))
+        assert Counter(r.t for r in back.collect()) == Counter(texts)

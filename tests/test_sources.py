@@ -11,8 +11,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from billing_lakehouse.plans.bronze import ingest_sources, load_report
+from billing_lakehouse.plans.pipeline import run_layers
 from billing_lakehouse.plans.silver import silver_transactions
 from billing_lakehouse.sinks.csv_export import CSV_OPTIONS
+from billing_lakehouse.sinks.warehouse import Warehouse
 from billing_lakehouse.sources.claims_dir import CLAIM_COLUMNS, scan_claims_dir
 from billing_lakehouse.sources.code_list import scan_code_list
 from billing_lakehouse.sources.hospital_files import read_hospital_csv, read_typed_csv
@@ -156,9 +159,6 @@ def test_code_list_renames_and_strips(spark, tmp_path):
 
 
 def test_ingest_sources_error_policy(spark, tmp_path):
-    from billing_lakehouse.plans.bronze import ingest_sources
-    from billing_lakehouse.plans.pipeline import run_layers
-    from billing_lakehouse.sinks.warehouse import Warehouse
     a, b, claims = tmp_path / "a", tmp_path / "b", tmp_path / "claims"
     _write_tables(spark, str(a))
     _write_tables(spark, str(b), skip=("encounters",))
@@ -217,3 +217,32 @@ def test_absent_transaction_columns_get_defaults(spark):
             "transactionid", "transaction_date", "amount", "paidamount", "procedurecode", "cpt_description", "unified_patient_id")
         first = ("T1", dt.datetime(2024, 1, 5), Decimal("2.50"), Decimal(0), "Unknown", None, "Unknown")
         assert sorted(map(tuple, got.collect()), key=str) == [first, first, ("T2", None, Decimal(0), Decimal(0), "Unknown", None, "Unknown")]
+
+
+def test_a_hospital_that_breaks_in_its_last_row_is_skipped(spark, tmp_path):
+    """Hospital b's made-up transactions end with an amount that is no number."""
+    for name in "ab":
+        _write_tables(spark, str(tmp_path / name), skip=("billing_transactions",) if name == "b" else ())
+    (tmp_path / "b" / "billing_transactions.csv").write_text(
+        "TransactionID,Amount\n" + "".join(f"T{i},1.5\n" for i in range(5000)) + "T5000,broken\n")
+    (tmp_path / "claims").mkdir()
+    for name in "abc":
+        _write(tmp_path / "claims" / f"{name}.csv", list(CLAIM_COLUMNS), CLAIMS)
+    (tmp_path / "codes.csv").write_text("procedure_code_category,cpt_code,procedure_code_description,code_status\n"
+                                        'Lab, 0001U,"Test, ""new""",Active\nLab,,None,\n')
+    manifest = spark.createDataFrame([("a.csv", "a"), ("b.csv", "b")], "source_file string, source_db string")
+    readers = {name: (lambda name=name: read_hospital_csv(spark, str(tmp_path / name), name)) for name in "ab"}
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    bronze = ingest_sources(spark, readers, str(tmp_path / "claims"), manifest, str(tmp_path / "codes.csv"), "skip", warehouse)
+    assert [r.source_db for r in bronze["skipped_sources"].collect()] == ["b"]
+    assert {r.source_db for r in bronze["patients"].collect()} == {"a"}
+    assert sorted((r.source_db or "", r.source_file) for r in bronze["claims"].collect()) == [("", "c.csv")] * 2 + [("a", "a.csv")] * 2
+    assert [(r.cpt_code, r.procedure_code_description) for r in bronze["cptcodes"].collect()] == [(" 0001U", 'Test, "new"'), (None, "None")]
+    run_layers(spark, bronze, warehouse)
+    report = {r.source_db: tuple(r)[1:] for r in load_report(warehouse, readers).collect()}
+    assert report == {"a": ("loaded", 2, Decimal(0), 0, 2), "b": ("skipped", 0, Decimal(0), 0, 0)}
+
+    strict = Warehouse(spark, str(tmp_path / "strict"))
+    with pytest.raises(Exception):
+        run_layers(spark, ingest_sources(spark, readers, str(tmp_path / "claims"), manifest, str(tmp_path / "codes.csv")), strict)
+    assert not os.path.exists(strict.catalog_path)
