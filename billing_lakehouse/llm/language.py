@@ -71,6 +71,8 @@ class LanguageModel:
     def predict(self, texts) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability."""
         n = len(texts)
+        if not self.languages:
+            return [UNKNOWN] * n, np.zeros(n)
         totals, letters = np.tile(self.log_priors, (n, 1)), np.zeros(n, bool)
         for i, chars in _pieces(texts):
             letters[i] |= bool((chars != 32).any())
@@ -87,12 +89,12 @@ def train(labelled: DataFrame, texts_per_language: int = 4000) -> LanguageModel:
 
     A language with more than ``texts_per_language`` rows gives about that
     many, chosen by a hash of ``doc_id``; the model's size is fixed. The
-    number of languages is taken to be small.
+    number of languages is taken to be small. Without any row, every text is ``und``.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.empty((2 * COLUMNS, 0)), np.empty(0))
     limit = F.create_map(*(F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, texts_per_language / n))))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)

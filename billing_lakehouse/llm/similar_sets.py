@@ -153,27 +153,31 @@ def _digest(elements: np.ndarray) -> bytes:
 
 
 def _sketch(elements: np.ndarray) -> bytes:
-    """How many elements lie in each of 2**k equal ranges, about four in one; 255 stands for more."""
-    bits = max(0, len(elements).bit_length() - 2)
-    cells = (elements >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(elements), np.int64)
-    return np.minimum(np.bincount(cells, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    """Whether each of 2**k cells holds an odd number of elements, as bits; there are 8 to 16 cells per element."""
+    bits = max(6, len(elements).bit_length() + 3)
+    cells = (elements & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=1 << bits).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def _folded(sketch: bytes | memoryview, size: int) -> np.ndarray:
+    """A sketch made as coarse as one of ``size`` bytes: cells whose numbers end alike become one."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), 0)
 
 
 def _close(rows: dict[str, list], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one signature's sets that are not connected yet and may be similar.
 
-    Two sets differ in at least as many elements as their counts differ in all cells together.
+    Two sets differ in at least as many elements as their sketches do in bits.
     """
-    cells = min(len(s) for s in rows["sketch"])
-    # Sizes differ by a known factor, so a finer sketch is folded in few steps.
-    counts = np.stack([np.frombuffer(s, np.uint8).reshape(cells, -1).sum(1, dtype=np.int16) for s in rows["sketch"]])
+    coarsest = min(len(s) for s in rows["sketch"])
+    odd = np.stack([_folded(s, coarsest) for s in rows["sketch"]])
     ids, label, size, block = (np.array(rows[c], np.int64) for c in ("set_id", "component", "size", "block"))
     left, right = [], []
     for i in range(len(ids) - 1):
         rest = slice(i + 1, None)
         other = np.flatnonzero((label[rest] != label[i])
                                & ((block[rest] != block[i]) | (rows["low"][i] == rows["high"][i]))) + i + 1
-        apart = np.abs(counts[other] - counts[i]).sum(1)
+        apart = np.bitwise_count(odd[other] ^ odd[i]).sum(1, dtype=np.int64)
         other = other[apart * (100 + percent) <= (size[other] + size[i]) * (100 - percent)]
         left.append(np.minimum(ids[other], ids[i]))
         right.append(np.maximum(ids[other], ids[i]))
@@ -183,13 +187,15 @@ def _close(rows: dict[str, list], percent: int) -> tuple[np.ndarray, np.ndarray]
 def _open_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``(a, b)`` that share a signature, may be similar and are not connected.
 
-    A signature's sets are dealt into blocks of about ``_BLOCK``, and each pair of blocks is
-    compared by itself.
+    Near copies share many signatures, so of all signatures with the same sets one is enough. Its
+    sets are dealt into blocks of about ``_BLOCK``, and each pair of blocks is compared by itself.
     """
     labelled = members.join(labels, "set_id")
+    same = {f"_same{i}": F.bit_xor(F.xxhash64("set_id", F.lit(i))) for i in (0, 1)}
     open_ = (labelled.groupBy("signature").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
-                                               F.count("*").alias("_n"))
+                                               F.count("*").alias("_n"), *[c.alias(name) for name, c in same.items()])
              .where(F.col("_low") < F.col("_high"))
+             .groupBy("_n", *same).agg(F.min("signature").alias("signature"))
              .select("signature", F.ceil(F.col("_n") / _BLOCK).alias("blocks")))
     rows = (labelled.join(open_, "signature").join(sets.select("set_id", "size", "sketch"), "set_id")
             .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
@@ -239,9 +245,9 @@ def _pairwise(pairs: DataFrame, sets: DataFrame, column: str, keep: Callable) ->
 def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that their sketches do not rule out."""
     def keep(x: memoryview, y: memoryview, n: int, m: int) -> bool:
-        cells = min(len(x), len(y))
-        x, y = (np.frombuffer(s, np.uint8).reshape(cells, -1).sum(1, dtype=np.int64) for s in (x, y))
-        return int(np.abs(x - y).sum()) * (100 + percent) <= (n + m) * (100 - percent)
+        coarsest = min(len(x), len(y))
+        apart = np.bitwise_count(_folded(x, coarsest) ^ _folded(y, coarsest)).sum(dtype=np.int64)
+        return int(apart) * (100 + percent) <= (n + m) * (100 - percent)
 
     return _pairwise(pairs, sets, "sketch", keep)
 

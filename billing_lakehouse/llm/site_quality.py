@@ -9,6 +9,7 @@ A document's own evidence is then combined with its section's posterior.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -29,22 +30,37 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def train(labelled: DataFrame) -> GBTClassificationModel:
-    """Fit the document classifier on a bounded sample ``(text, quality)``."""
+@dataclasses.dataclass(frozen=True)
+class QualityModel:
+    trees: GBTClassificationModel | None
+    base_rate: float
+
+
+def train(labelled: DataFrame) -> QualityModel:
+    """Fit the document classifier on a bounded sample ``(text, quality)``.
+
+    With labels of one kind only, every text's chance is that kind's rate; without labels it is a half.
+    """
     measured = stored(with_measures(labelled, quality_measures, ["quality"], "_measures")
                       .select(F.col("quality").cast("double").alias("quality"), "_measures")).coalesce(4).cache()
+    rate, kinds = measured.agg(F.avg("quality"), F.countDistinct("quality")).first()
+    if kinds < 2:
+        measured.unpersist()
+        return QualityModel(None, 0.5 if rate is None else rate)
     booster = (GBTClassifier(featuresCol="_features", labelCol="quality", predictionCol="_kind",
                              maxIter=15, maxDepth=3, stepSize=0.2, seed=7)
                .setRawPredictionCol("_raw").setProbabilityCol("_probability"))
     model = booster.fit(measured.withColumn("_features", array_to_vector("_measures")))
     measured.unpersist()
-    return model
+    return QualityModel(model, rate)
 
 
-def text_evidence(docs: DataFrame, model: GBTClassificationModel, keep: Sequence[str]) -> DataFrame:
+def text_evidence(docs: DataFrame, model: QualityModel, keep: Sequence[str]) -> DataFrame:
     """``keep`` and ``evidence``, the chance that the text alone is good."""
+    if model.trees is None:
+        return docs.select(*keep, F.lit(model.base_rate).alias("evidence"))
     measured = with_measures(docs, quality_measures, keep, "_measures")
-    return (model.transform(measured.withColumn("_features", array_to_vector("_measures")))
+    return (model.trees.transform(measured.withColumn("_features", array_to_vector("_measures")))
             .select(*keep, vector_to_array("_probability")[1].alias("evidence")))
 
 
@@ -72,7 +88,7 @@ def section_posteriors(evidence: DataFrame, site: str, section: str) -> DataFram
         F.lit(mean).alias("global_mean")))
 
 
-def judge_quality(docs: DataFrame, model: GBTClassificationModel, keep: Sequence[str] = ("doc_id",),
+def judge_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",),
                   site: str = "source", section: str = "lang") -> DataFrame:
     """``keep``, ``evidence``, ``site_mean``, ``section_mean``, ``score`` and ``good`` of every row.
 

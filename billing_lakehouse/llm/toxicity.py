@@ -145,15 +145,18 @@ def _probability(trees: GBTClassificationModel, measured: DataFrame) -> DataFram
 def train(labelled: DataFrame, trees: int = 20) -> ToxicityModel:
     """Fit on a bounded sample ``(doc_id, text, toxic)``.
 
-    With labels of one kind only, every score is that kind's rate.
+    With labels of one kind only, every score is that kind's rate; so it is with so few
+    labels that the trees or the calibration would see one kind.
     """
     learned = learn_insults(labelled)
     measured = stored(with_measures(labelled, toxicity_measures(learned), ["doc_id", "toxic"], "_measures")
                       .withColumn("toxic", F.col("toxic").cast("double"))).coalesce(4).cache()
-    rate, kinds = measured.agg(F.avg("toxic"), F.countDistinct("toxic")).first()
-    if kinds < 2:
-        return ToxicityModel(learned, None, None, rate or 0.0)
     for_calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
+    rate, *kinds = measured.agg(F.avg("toxic"), *[F.countDistinct(F.when(part, F.col("toxic")))
+                                                  for part in (for_calibration, ~for_calibration)]).first()
+    if min(kinds) < 2:
+        measured.unpersist()
+        return ToxicityModel(learned, None, None, rate or 0.0)
     booster = (GBTClassifier(featuresCol="_features", labelCol="toxic", predictionCol="_kind",
                              maxIter=trees, maxDepth=3, stepSize=0.2, seed=7)
                .setRawPredictionCol("_raw").setProbabilityCol("_probability"))
