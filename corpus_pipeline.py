@@ -19,16 +19,27 @@ def _labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/labels.parquet")
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the text also in one, so that none can clash with a stage's own."""
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row")
+    return docs.select("doc_id", "source", "lang", "text", rest)
+
+
+def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that are more likely harmless than toxic."""
     model = toxicity.train(labelled_texts(docs, _labels(spark, root), "toxic"))
-    return toxicity.score_toxicity(docs, model, keep=docs.columns).where("predicted = 0").select(docs.columns)
+    return _unwrapped(toxicity.score_toxicity(_wrapped(docs), model, keep=["_row", "text"]).where("predicted = 0"), docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that are more likely good than poor."""
     model = site_quality.train(labelled_texts(docs, _labels(spark, root), "quality"))
-    return site_quality.judge_quality(docs, model, keep=docs.columns).where("good = 1").select(docs.columns)
+    return _unwrapped(site_quality.judge_quality(_wrapped(docs), model, keep=["_row", "text"]).where("good = 1"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,10 +55,9 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A document is taken whole: one that the mix takes less than half of is left out.
     """
     plan = mixing.plan_mix(stored(mixing.measured(docs)))
-    taken = mixing.take_words(mixing.measured(docs, keep=docs.columns), plan)
+    taken = mixing.take_words(mixing.measured(_wrapped(docs), keep=["_row", "doc_id", "text", "source"]), plan)
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return (taken.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-            .select(docs.columns))
+    return _unwrapped(taken.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
