@@ -38,8 +38,10 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     low = np.floor_divide(vectors, CELL_WIDTH).astype(np.float64) * CELL_WIDTH
     q = queries.astype(np.float64)
     base = q @ low.T
-    above = np.maximum(q, 0).sum(1) * (CELL_WIDTH - 1)
-    below = np.minimum(q, 0).sum(1) * (CELL_WIDTH - 1)
+    # Sums of large products are rounded, so the bounds leave room for that.
+    rounding = np.abs(q) @ np.abs(low).max(0, initial=0) * (len(low.T) + 2) * 2.0 ** -52
+    above = np.maximum(q, 0).sum(1) * (CELL_WIDTH - 1) + rounding
+    below = np.minimum(q, 0).sum(1) * (CELL_WIDTH - 1) - rounding
     for i, query_id in enumerate(query_ids):
         own = np.searchsorted(ids, query_id)
         if own < len(ids) and ids[own] == query_id:
@@ -66,7 +68,7 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFram
     """``(query_id, rank, vec_id, score)``: for each query its k highest inner products.
 
     Both inputs hold ``vec_id`` and ``vector``, an array of whole numbers whose
-    inner products stay below 2**53. A query never matches its own id. Null
+    inner products fit in 64 bits. A query never matches its own id. Null
     vectors, vectors with a null in them and null ids take no part; all others
     have one length. With fewer than k candidates a query gets them all.
     """
@@ -74,7 +76,7 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFram
         kept = df.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
                         & ~F.coalesce(F.exists("vector", lambda x: x.isNull()), F.lit(False)))
         return kept.select(F.col("vec_id").cast("long").alias("vec_id"),
-                           F.col("vector").cast("array<int>").alias("vector"))
+                           F.col("vector").cast("array<long>").alias("vector"))
 
     queries, vectors = usable(queries), usable(vectors)
     n_queries, n_vectors = queries.count(), vectors.count()

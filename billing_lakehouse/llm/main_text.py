@@ -36,6 +36,8 @@ _OPEN_TAG_AT_END = re.compile(r"<[a-zA-Z/!][^<]*\Z")
 _RAW = frozenset("script style textarea title noscript template iframe svg".split())
 #: Elements that are only parts of a block, such as a table's cells; they stay or go with it.
 _PARTS = frozenset("html body article main li dt dd tr td th thead tbody tfoot caption h1 h2 h3 h4 h5 h6".split())
+#: Plain paragraphs. Inside an article they are its text, however often the site repeats them.
+_PROSE = frozenset("p blockquote pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset("article main".split())
 #: Elements that are no main text, by tag and, unless they wrap an article, by a class, id or role.
@@ -128,7 +130,8 @@ def _read(page: str) -> tuple[list[str], list[_Block]]:
                 up.wraps_article |= element.wraps_article
                 if element.filled and not element.other and not dropped:
                     up.filled = True
-                    if not element.wraps_article and element.tag not in _PARTS and (
+                    prose = element.article and element.tag in _PROSE
+                    if not prose and not element.wraps_article and element.tag not in _PARTS and (
                             element.tag == "a" or element.tag not in _INLINE):
                         up.children.append((element.tag, element.hash.intdigest() - (1 << 63), element.text_from,
                                             len(parts)))

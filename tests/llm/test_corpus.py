@@ -108,6 +108,15 @@ def test_search_equals_brute_force(spark):
     assert len(got) == 35 * 7
 
 
+def test_search_of_large_components(spark):
+    """Scores near 2**62 that differ by one."""
+    big = 3 * 10 ** 9
+    rows = [(0, [big, 1, 0]), *[(i, [4 * 10 ** 8, i, 0]) for i in range(1, 60)]]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = exact_search.top_matches(df.where("vec_id = 0"), df, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, big * 4 * 10 ** 8 + i) for i in (59, 58, 57)]
+
+
 def test_packing_round_trip(spark, odd_docs):
     from tokenizers import Tokenizer
 
@@ -219,6 +228,13 @@ def test_template_inside_articles(spark):
     assert _texts(spark, pages) == want
 
 
+def test_articles_keep_sentences_that_the_site_repeats(spark):
+    """Made-up articles that all end with the same sentence and the same box."""
+    end = "<p>See you next week.</p><div><a href=x>More</a> <a href=y>Less</a></div>"
+    pages = [f"<article><h1>Day {i}</h1><p>It was day {i}.</p>{end}</article>" for i in range(12)]
+    assert _texts(spark, pages) == [f"Day {i} It was day {i}. See you next week." for i in range(12)]
+
+
 def test_template_of_pages_without_article(spark):
     copy = "<html><body><div>Only text</div><p>of a page</p></body></html>"
     assert _texts(spark, [copy] * 6) == ["Only text of a page"] * 6
