@@ -87,16 +87,18 @@ class Signatures:
 
 
 def _described(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's set: its size, digest and sketch."""
+    """Each document's set: its size, its digest, and a fine and a coarse sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = list(text_sets(batch.column("text"), shingle_words))
+            sketches = [_sketch(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_digest(s) for s in sets], pa.binary()),
-                 pa.array([_sketch(s) for s in sets], pa.binary())], ["doc_id", "size", "digest", "sketch"])
+                 pa.array([_digest(s) for s in sets], pa.binary()), pa.array(sketches, pa.binary()),
+                 pa.array([_folded(s, max(8, len(s) // 2)).tobytes() for s in sketches], pa.binary())],
+                ["doc_id", "size", "digest", "sketch", "coarse"])
 
-    return docs.mapInArrow(describe, "doc_id long, size long, digest binary, sketch binary")
+    return docs.mapInArrow(describe, "doc_id long, size long, digest binary, sketch binary, coarse binary")
 
 
 def _signed(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -153,8 +155,8 @@ def _digest(elements: np.ndarray) -> bytes:
 
 
 def _sketch(elements: np.ndarray) -> bytes:
-    """Whether each of 2**k cells holds an odd number of elements, as bits; there are 8 to 16 cells per element."""
-    bits = max(6, len(elements).bit_length() + 3)
+    """Whether each of 2**k cells holds an odd number of elements, as bits; there are 4 to 8 cells per element."""
+    bits = max(6, len(elements).bit_length() + 2)
     cells = (elements & np.uint64((1 << bits) - 1)).astype(np.int64)
     return np.packbits(np.bincount(cells, minlength=1 << bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
@@ -243,13 +245,13 @@ def _pairwise(pairs: DataFrame, sets: DataFrame, column: str, keep: Callable) ->
 
 
 def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their sketches do not rule out."""
+    """The pairs that their coarse sketches do not rule out. Most pairs are far apart, so these are enough."""
     def keep(x: memoryview, y: memoryview, n: int, m: int) -> bool:
         coarsest = min(len(x), len(y))
         apart = np.bitwise_count(_folded(x, coarsest) ^ _folded(y, coarsest)).sum(dtype=np.int64)
         return int(apart) * (100 + percent) <= (n + m) * (100 - percent)
 
-    return _pairwise(pairs, sets, "sketch", keep)
+    return _pairwise(pairs, sets, "coarse", keep)
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -282,18 +284,19 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(_described(docs, shingle_words))
     sets = stored(described.where((F.col("size") > 0) & F.col("doc_id").isNotNull()).groupBy("digest")
-                  .agg(F.min_by(F.struct("doc_id", "size", "sketch"), "doc_id").alias("first"))
-                  .select("digest", F.col("first.doc_id").alias("set_id"), "first.size", "first.sketch"))
+                  .agg(F.min_by(F.struct("doc_id", "size", "sketch", "coarse"), "doc_id").alias("first"))
+                  .select("digest", F.col("first.doc_id").alias("set_id"), "first.size", "first.sketch", "first.coarse"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = stored(_signed(docs, shingle_words, percent)
                      .repartitionByRange(n, "signature", "set_id").sortWithinPartitions("signature", "set_id")
                      .mapInArrow(_shared, "signature long, set_id long"))
     smallest = (members.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("_last"))
                 .where(F.col("a") < F.col("_last")).drop("_last"))
-    stars = (members.join(smallest, "signature").where(F.col("a") < F.col("set_id"))
-             .select("a", F.col("set_id").alias("b")).distinct())
+    others = stored(members.join(smallest, "signature").where(F.col("a") < F.col("set_id")))
+    stars = others.select("a", F.col("set_id").alias("b")).distinct()
     links = _similar(_may_be_similar(stars, sets, percent), docs, shingle_words, percent)
-    open_pairs = _open_pairs(members, _components(members, links), sets, percent)
+    # The smallest set of each signature has been compared with all others of it.
+    open_pairs = _open_pairs(others.select("signature", "set_id"), _components(members, links), sets, percent)
     links = links.union(_similar(open_pairs, docs, shingle_words, percent))
     classes = (sets.select(F.col("digest").alias("_digest"), "set_id")
                .join(_components(members, links), "set_id", "left"))
