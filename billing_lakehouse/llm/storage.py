@@ -22,7 +22,7 @@ def stored(df: DataFrame) -> DataFrame:
     before = spark.conf.get(_BATCH_BYTES)
     spark.conf.set(_BATCH_BYTES, "2m")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(_BATCH_BYTES, before)
     return spark.read.schema(df.schema).parquet(path)
