@@ -11,6 +11,7 @@ lengths that are powers of two, which need no padding.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +21,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEQUENCES_PER_TASK = 1 << 36
+#: A single space between two visible characters: the text after it is tokenized on its own.
+_CUT = re.compile(r"(?<=\S) (?=\S)")
+
+
+class WordTokens(dict):
+    """The token ids of words that follow a space, as little-endian 32-bit numbers.
+
+    A byte-level tokenizer starts a new group of characters at every single space between visible ones, so a
+    text's ids are those of its words in a row and each distinct word is encoded once. Words of up to 64
+    characters are remembered, at most 2**19 at a time; this bounds memory and changes no id.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._encoder = Tokenizer.from_file(path)
+        self._model = self._encoder.model
+        self._marks: dict[str, bytes] = {}
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self._encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            # One group of characters, which the model takes directly; it writes a space as Ġ.
+            ids = np.array([t.id for t in self._model.tokenize("Ġ" + word)], "<u4").tobytes()
+        elif word[-1] in ".,;:!?" and word[:-1].isascii() and word[:-1].isalpha():
+            # A mark after a letter is a group of its own.
+            mark = word[-1]
+            if mark not in self._marks:
+                self._marks[mark] = self._encoded(mark)
+            ids = self[word[:-1]] + self._marks[mark]
+        else:
+            ids = self._encoded(" " + word)
+        if len(word) <= 64:
+            if len(self) >= 1 << 19:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        first, *words = _CUT.split(text)
+        return self._encoded(first) + b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
-def tokenizer(path: str):
+def tokenizer(path: str) -> WordTokens:
     """The encoder of a ``tokenizers`` JSON file, loaded once per Python worker."""
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+    return WordTokens(path)
 
 
 class WindowPacker:
@@ -88,12 +132,14 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, open_windows:
     ``doc_tokens``, ``sequence_id`` and ``offset`` (the piece's place there).
     A document's tokens are those of its text and ``end_token``; a null text is
     empty, so it still has that one. An added token of the tokenizer, such as
-    ``<|endoftext|>``, is one token where a text holds it. ``tokenizer_path``, a
-    ``tokenizers`` JSON file, must be readable on every executor. A repeated row
+    ``<|endoftext|>``, is one token where a text holds it. ``tokenizer_path``, the
+    ``tokenizers`` JSON file of a byte-level tokenizer whose added tokens hold no
+    space, must be readable on every executor. A repeated row
     is packed again. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = tokenizer(tokenizer_path), WindowPacker(length, open_windows)
+        end = np.array([end_token], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         rows: list[tuple] = []
         size = 0
@@ -118,8 +164,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, open_windows:
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py() or "", add_special_tokens=False).ids
-                ids = np.array([*ids, end_token], "<u4")
+                ids = np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4")
                 for pieces in packer.add((doc_id, ids), len(ids)):
                     place(pieces)
                 if size >= 1 << 20:

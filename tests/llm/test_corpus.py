@@ -117,6 +117,21 @@ def test_search_of_large_components(spark):
     assert [(r.vec_id, r.score) for r in got] == [(i, big * 4 * 10 ** 8 + i) for i in (59, 58, 57)]
 
 
+def test_words_are_encoded_like_whole_texts(spark, sf001):
+    """Made-up mixtures of white space, marks, letters and added tokens, then every document."""
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    reference, words = Tokenizer.from_file(path), packing.WordTokens(path)
+    parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u200b", "a", "it", "'s", "'", "12", "é", "e\u0301",
+             "漢", "🙂", "_", "...", "<|endoftext|>", "<|endof"]
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(20_000)]
+    texts += [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text[:80])
+
+
 def test_packing_round_trip(spark, odd_docs):
     from tokenizers import Tokenizer
 
