@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleansing import composite_id, parse_birth_date, standardize_gender, strip_space
+from ..functions.cleansing import composite_id, parse_birth_date, standardize_gender, standardize_phone, strip_space
 from .patients import patient_rows
 
 #: Ages above this are given as one more, since few people are older.
@@ -47,6 +47,33 @@ def master_patient_index(patients: list[DataFrame], crosswalk: DataFrame) -> Dat
         F.coalesce(F.min("gender")["value"], F.lit("Unknown")).alias("gender"), F.min("DOB")["value"].alias("DOB"))
 
 
+def possible_matches(patients: list[DataFrame], crosswalk: DataFrame) -> DataFrame:
+    """Pairs of persons who share a full name or birth date, and also a phone or address.
+
+    A person has every value of any export row of their ids. Case and surrounding white space of names
+    and addresses do not matter, and empty values match nothing. Persons meet only on an identity and a
+    contact together, so a common name or a clinic's phone alone brings no rows together.
+    """
+    rows = (patient_rows(patients).withColumn("unified_patient_id", composite_id("patientid", "source_db"))
+            .join(crosswalk, "unified_patient_id"))
+    first, last, address = (F.lower(strip_space(c)) for c in ("first_name", "last_name", "address"))
+
+    def values(**kinds: Column) -> DataFrame:
+        """``(person_id, kind, value)``, each once."""
+        found = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in kinds.items()])
+        return rows.select("person_id", F.inline(found)).where("value != ''").distinct()
+
+    name = F.when((first != "") & (last != ""), F.to_json(F.array(first, last)))
+    identities = values(name=name, dob=parse_birth_date("dob").cast("string")).select("person_id", F.struct("kind", "value").alias("identity"))
+    contacts = values(phone=standardize_phone("phone"), address=address).select("person_id", F.struct("kind", "value").alias("contact"))
+    traits = identities.join(contacts, "person_id")
+    one, other = (traits.withColumnRenamed("person_id", f"person_id_{n}") for n in (1, 2))
+    pairs = one.join(other, ["identity", "contact"]).where("person_id_1 < person_id_2")
+    return pairs.groupBy("person_id_1", "person_id_2").agg(
+        *[F.max(F.col(f"{trait}.kind") == kind).alias(f"same_{kind}")
+          for trait, kind in (("identity", "name"), ("identity", "dob"), ("contact", "phone"), ("contact", "address"))])
+
+
 def keyed_token(secret: bytes):
     """A function from an id column to its HMAC-SHA-256 in hex.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .operators.conform import conform_schema as _conform
 from .operators.keys import first_in_file_order, with_file_ordinal
 from .plans import claims as claim_plans
-from .plans import charges, forecast, kpis, patients, persons, reports
+from .plans import charges, episodes, forecast, kpis, patients, persons, receivables, reports
 from .plans.model import BillingModel
 from .plans import audit, bronze, denials, history, pipeline, sql_kpis
 from .session import run_id, warehouse_root
@@ -314,6 +314,15 @@ def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.collections_forecast(_model(spark, root).silver_transactions)
 
 
+def receivables_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.receivables_rollforward(_model(spark, root).silver_transactions)
+
+
+def underpaid_claims(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return receivables.underpaid_claims(m.silver_claims, m.raw("claim_files"), m.silver_transactions)
+
+
 # Patient row checks --------------------------------------------------------------
 
 def person_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -351,6 +360,22 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return patients.identity_clusters(_patient_exports(m), m.silver_patients)
 
 
+def _crosswalk(m: BillingModel) -> DataFrame:
+    return persons.person_crosswalk(patients.identity_clusters(_patient_exports(m), m.silver_patients))
+
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's episodes of care across hospitals, with what they were billed and paid."""
+    m = _model(spark, root)
+    return episodes.care_episodes(m.raw("encounters"), _crosswalk(m), m.silver_transactions)
+
+
+def match_review(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of persons for staff to check, since they may be one and the same."""
+    m = _model(spark, root)
+    return persons.possible_matches(_patient_exports(m), _crosswalk(m))
+
+
 def _person_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Publish the person table and the crosswalk together; return both as written."""
     m, wh = _model(spark, root), Warehouse(spark)
