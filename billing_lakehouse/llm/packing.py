@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ _SEQUENCES_PER_TASK = 1 << 36
 #: A single space between two visible characters: the text after it is tokenized on its own.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
+#: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_WRITTEN = dict(zip(sorted({*range(256)} - _VISIBLE), range(256, 512)))
+
 
 class WordTokens(dict):
     """The token ids of words that follow a space, as little-endian 32-bit numbers.
@@ -45,17 +50,19 @@ class WordTokens(dict):
         return np.array(self._encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            # One group of characters, which the model takes directly; it writes a space as Ġ.
-            ids = np.array([t.id for t in self._model.tokenize("Ġ" + word)], "<u4").tobytes()
-        elif word[-1] in ".,;:!?" and word[:-1].isascii() and word[:-1].isalpha():
-            # A mark after a letter is a group of its own.
-            mark = word[-1]
-            if mark not in self._marks:
-                self._marks[mark] = self._encoded(mark)
-            ids = self[word[:-1]] + self._marks[mark]
-        else:
+        letters = word.rstrip(string.punctuation)
+        marks = word[len(letters):]
+        if not letters.isalpha() or max(letters) > "\u024f" or len(marks) > 3:
             ids = self._encoded(" " + word)
+        elif marks:
+            # Marks after a letter are a group of their own.
+            if marks not in self._marks:
+                self._marks[marks] = self._encoded(marks)
+            ids = self[letters] + self._marks[marks]
+        else:
+            # Latin letters are one group, which the model takes directly.
+            written = f" {word}".encode().decode("latin-1").translate(_WRITTEN)
+            ids = np.array([t.id for t in self._model.tokenize(written)], "<u4").tobytes()
         if len(word) <= 64:
             if len(self) >= 1 << 19:
                 self.clear()
