@@ -51,3 +51,15 @@ def test_denial_model_beats_chance_on_held_out_claims(spark, sf001, warehouse):
     test_ids = {r.ClaimID for r in scores}
     assert all(cid[-1] in "01" for cid in test_ids)
     assert result.test_auc is not None and result.test_auc >= 0.60
+
+
+def test_denial_model_stays_narrow_with_many_providers(spark):
+    from billing_lakehouse.plans import denials
+    rows = spark.range(400).select(
+        *[F.concat(F.lit(c), (F.col("id") % 200).cast("string")).alias(c) for c in denials.CATEGORICAL],
+        *[(F.col("id") % 7).cast("double").alias(c) for c in denials.NUMERIC],
+        (F.col("id") % 2).cast("double").alias("label"))
+    model = denials.denial_pipeline(trees=1, depth=1).fit(rows)
+    assert model.stages[-1].numFeatures == len(denials.CATEGORICAL) + len(denials.NUMERIC)
+    # categories that training never saw are scored too
+    assert model.transform(rows.withColumn("PayorID", F.lit("new"))).where("probability IS NOT NULL").count() == 400
