@@ -119,6 +119,13 @@ def test_commits_at_the_same_time_lose_no_table(spark, warehouse):
     assert {r.table_name for r in wh.current().collect()} == {f"copy_{i}" for i in range(24)}
 
 
+def test_csv_export_is_compressed(spark, tmp_path):
+    df = spark.range(20000).select("id", F.lit("Office visit, established patient").alias("cpt_description"))
+    assert csv_export.export_csv(df, str(tmp_path / "out")) == 20000
+    assert sum(f.stat().st_size for f in (tmp_path / "out").glob("part-*")) < 20000 * 10
+    assert csv_export.read_csv_export(spark, str(tmp_path / "out"), df.schema).exceptAll(df).isEmpty()
+
+
 def test_csv_export_keeps_edge_spaces(spark, tmp_path):
     rows = [(" a ", 1), ("b\t", 2), ('say "x", y\n', 3), ("  ", 4)]
     csv_export.export_csv(spark.createDataFrame(rows, "t string, n int"), str(tmp_path / "out"))
