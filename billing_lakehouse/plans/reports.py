@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleansing import money, month_start, strip_space
 from ..operators.dedup import earliest_per_key, normalized_floats
+from ..session import checkpoint_dir
 from .kpis import SUM, _open_balance, _ratio, _sum
 from .silver import AS_OF
 
@@ -168,25 +169,41 @@ def _known_codes(code_list: DataFrame) -> DataFrame:
     return codes
 
 
+#: Up to this many dangling encounter references are sent to every task.
+MOST_BROADCAST = 1_000_000
+
+
+def _without_encounter(references: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The distinct references that find no encounter.
+
+    They are looked up as bare keys. Few dangle as a rule, so whole transactions need not be
+    shuffled to learn which; if many do, Spark joins them like any large table.
+    """
+    checkpoint_dir(references.sparkSession)
+    lost = references.distinct().join(encounters, references.columns, "left_anti").checkpoint()
+    return F.broadcast(lost) if lost.count() <= MOST_BROADCAST else lost
+
+
 def validate_transactions(transactions: DataFrame, encounters: DataFrame,
                           code_list: DataFrame) -> DataFrame:
     """Every transaction row with ``reject_reason``: the first rule it breaks,
     or null. The checks run in a fixed order, cheapest first."""
-    enc = (encounters.select("source_db", "EncounterID").distinct()
-           .withColumn("_enc", F.lit(True)))
+    link = ["source_db", "EncounterID"]
+    lost = _without_encounter(transactions.select(*link), encounters.select(*link)).withColumn("_lost", F.lit(True))
+    no_encounter = F.col("source_db").isNull() | F.col("EncounterID").isNull() | F.col("_lost").isNotNull()
     code_text = F.col("ProcedureCode").cast("string")
-    df = (transactions.join(enc, ["source_db", "EncounterID"], "left")
+    df = (transactions.join(lost, link, "left")
           .join(_known_codes(code_list), code_text == F.col("_code"), "left"))
     amount = F.col("Amount")
     reason = (
         F.when(F.col("PatientID").isNull(), "missing_patient")
         .when(F.col("ServiceDate").isNull(), "missing_service_date")
         .when(amount.isNull() | F.isnan(amount), "bad_amount")
-        .when(F.col("_enc").isNull(), "unknown_encounter")
+        .when(no_encounter, "unknown_encounter")
         .when(F.col("_code").isNull(), "unknown_procedure")
         .when(F.col("PaidDate") < F.col("ServiceDate"), "paid_before_service")
         .when((amount > 0) & (F.col("PaidAmount") > amount), "overpaid"))
-    return df.withColumn("reject_reason", reason).drop("_enc", "_code")
+    return df.withColumn("reject_reason", reason).drop("_lost", "_code")
 
 
 def publish_validated(warehouse, checked: DataFrame) -> list:

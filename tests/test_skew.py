@@ -55,3 +55,24 @@ def test_hot_key_survivor_is_aggregated_map_side(spark):
     last = max(dt.date(2024, 1, 1) + dt.timedelta(days=i % 60) for i in range(0, N, 5))
     assert len(hot) == 1 and hot[0].modifieddate == last
     assert latest.count() == 1 + len({i % 997 for i in range(N) if i % 5})
+
+
+def test_validation_does_not_shuffle_whole_transactions(spark):
+    day = dt.date(2024, 1, 1)
+    encounters = spark.createDataFrame([("a", "E1"), ("b", "E2"), ("a", None)], "source_db string, EncounterID string")
+    codes = spark.createDataFrame([("99213", "Office visit")], "procedurecode string, cpt_description string")
+    rows = spark.createDataFrame(
+        [(i, "P", day, None, 5.0, 1.0, 99213, h, e) for i, (h, e) in enumerate(
+            [("a", "E1"), ("a", "E1"), ("a", "E2"), ("b", "E2"), ("a", None), (None, "E1")])],
+        "id int, PatientID string, ServiceDate date, PaidDate date, Amount double, PaidAmount double, "
+        "ProcedureCode int, source_db string, EncounterID string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = reports.validate_transactions(rows, encounters, codes)
+        assert "source_db" not in "".join(line for line in plan_text(checked, "simple").splitlines() if "SortMergeJoin" in line)
+        got = {r.id: r.reject_reason for r in checked.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lost = "unknown_encounter"
+    assert got == {0: None, 1: None, 2: lost, 3: None, 4: lost, 5: lost}
