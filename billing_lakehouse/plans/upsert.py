@@ -118,12 +118,16 @@ def refresh_fact_partitions(spark: SparkSession, table_path: str, new_facts: Dat
 
 
 def _stage_touched_days(spark: SparkSession, table_path: str, new: DataFrame, staged: str) -> None:
-    """Write the stored and new rows of every day in ``new`` to ``staged``."""
-    days = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
+    """Write the stored and new rows of every day in ``new`` to ``staged``.
+
+    The new rows are computed once, and no folder is made per day, which would cost a file per day and task.
+    """
     stored = spark.read.parquet(table_path)
+    stored = stored.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("date"))
+    new.select(*stored.columns).write.mode("errorifexists").parquet(staged)
+    days = [r[0] for r in spark.read.parquet(staged).select(PARTITION_COLUMN).distinct().collect()]
     present = [d for d in days if d is not None]
     hit = F.col(PARTITION_COLUMN).isin(present) if present else F.lit(False)
     if None in days:
         hit = hit | F.col(PARTITION_COLUMN).isNull()
-    touched = stored.where(hit).unionByName(new.select(*stored.columns))
-    touched.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(staged)
+    stored.where(hit).write.mode("append").parquet(staged)

@@ -61,6 +61,17 @@ def test_store_resumes_at_next_batch(spark, tmp_path):
     assert _as_set(restarted.current()) == _as_set(latest_versions(rows))
 
 
+def test_refresh_stages_days_together(spark, tmp_path):
+    rows = spark.range(40).select(
+        F.lit("P1").alias("unified_patient_id"), F.lit(1.0).alias("amount"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).cast("timestamp_ntz").alias("transaction_date"))
+    staged = stage_fact(Warehouse(spark, str(tmp_path / "wh")), "fact_transactions", rows)
+    refresh_fact_partitions(spark, staged.path, rows.coalesce(1), str(tmp_path / "staging"), "late rows")
+    files = [f for f in (tmp_path / "staging").glob("batch-*/**/*.parquet")]
+    assert 0 < len(files) < 40
+    assert spark.read.parquet(staged.path).count() == 80
+
+
 def test_refresh_rewrites_only_touched_partitions_once(spark, tmp_path, monkeypatch):
     def fact(ids_days):
         return spark.createDataFrame(
