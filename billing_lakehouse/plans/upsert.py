@@ -10,8 +10,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
@@ -29,14 +30,18 @@ def latest_versions(rows: DataFrame, keys: Sequence[str] = TRANSACTION_KEY,
     return latest_per_key(rows, list(keys), [order])
 
 
-LOG_SCHEMA = "seq int, batch string, path string"
+LOG_SCHEMA = "seq int, batch string, path string, whole boolean"
+#: Folders of merged batches that a table may consist of before a merge makes them one.
+MOST_PARTS = 8
 
 
 class TransactionStore:
     """A current-state transaction table under ``state_dir``.
 
-    Each merge writes the new state as a fresh folder and then appends
-    ``(batch, path)`` to a log; the latest logged path is the table. A batch
+    Each merge writes the batch's latest versions to a fresh folder and then
+    logs it. The table is the latest version of every key over the logged
+    folders, so a merge costs what its batch holds and not what the table
+    does; every eighth merge or so writes the whole table as one folder. A batch
     already in the log is skipped, and a stop between the write and the log
     append leaves the previous state in force.
     """
@@ -50,30 +55,42 @@ class TransactionStore:
         return f"{self.state_dir}/log"
 
     def log(self) -> list[tuple[str, str]]:
-        rows = read_log(self.spark, self.log_path, LOG_SCHEMA).orderBy("seq").collect()
-        return [(r["batch"], r["path"]) for r in rows]
+        return [(r["batch"], r["path"]) for r in self._entries()]
+
+    def _entries(self) -> list[Row]:
+        return read_log(self.spark, self.log_path, LOG_SCHEMA).orderBy("seq").collect()
+
+    def _parts(self, entries: list[Row]) -> list[DataFrame]:
+        """The folders that make up the table: the last that held it whole, and those after it."""
+        whole = [i for i, r in enumerate(entries) if r["whole"] is not False]
+        return [self.spark.read.parquet(r["path"]) for r in entries[whole[-1] if whole else 0:]]
 
     def current(self) -> DataFrame | None:
-        log = self.log()
-        return self.spark.read.parquet(log[-1][1]) if log else None
+        parts = self._parts(self._entries())
+        if len(parts) < 2:
+            return parts[0] if parts else None
+        return latest_versions(reduce(DataFrame.unionByName, parts))
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge one batch; returns False when the batch was merged before.
 
-        The new state is ``latest_versions(stored ∪ batch)``: a batch row
+        The table is then ``latest_versions(stored ∪ batch)``: a batch row
         replaces the stored row when its modification date is later or
         equal (ties by the other columns), and new keys are inserted. The
         aggregate combines map-side, so a key repeated many times costs one
         row per task before the shuffle.
         """
-        log = self.log()
-        if batch_id in {b for b, _ in log}:
+        log = self._entries()
+        if batch_id in {r["batch"] for r in log}:
             return False
-        stored = self.spark.read.parquet(log[-1][1]) if log else None
-        rows = batch if stored is None else stored.unionByName(batch)
+        parts = self._parts(log)
+        # Made even if only the batch is written: columns that do not fit the table fail here.
+        together = reduce(DataFrame.unionByName, [*parts, batch])
+        whole = len(parts) in (0, MOST_PARTS)
+        rows = together if whole else batch.select(*together.columns)
         path = f"{self.state_dir}/state/{batch_id}_{run_id()}"
         latest_versions(rows).write.mode("errorifexists").parquet(path)
-        append_rows(self.spark, self.log_path, [(len(log), batch_id, path)], LOG_SCHEMA)
+        append_rows(self.spark, self.log_path, [(len(log), batch_id, path, whole)], LOG_SCHEMA)
         return True
 
 

@@ -61,6 +61,18 @@ def test_store_resumes_at_next_batch(spark, tmp_path):
     assert _as_set(restarted.current()) == _as_set(latest_versions(rows))
 
 
+def test_merge_writes_only_its_batch_until_parts_are_joined(spark, tmp_path):
+    rows = _rows(spark)
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    for i in range(upsert.MOST_PARTS + 2):
+        batch = rows.where(F.col("TransactionID") == "T1").withColumn("source_db", F.lit(f"h{i}"))
+        store.merge(str(i), batch)
+    sizes = [spark.read.parquet(path).count() for _, path in store.log()]
+    assert sizes == [1] * upsert.MOST_PARTS + [upsert.MOST_PARTS + 1, 1]
+    assert store.current().count() == upsert.MOST_PARTS + 2
+    assert {r.Amount for r in store.current().collect()} == {12.0}
+
+
 def test_refresh_stages_days_together(spark, tmp_path):
     rows = spark.range(40).select(
         F.lit("P1").alias("unified_patient_id"), F.lit(1.0).alias("amount"),
