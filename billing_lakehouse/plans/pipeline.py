@@ -92,7 +92,7 @@ def run_layers(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: War
     }
     fact_paths = {}
     for name, df in facts.items():
-        s = stage_fact(warehouse, name, df)
+        s = stage_fact(warehouse, name, df, codes)
         staged.append(s)
         fact_paths[name] = s.path
 

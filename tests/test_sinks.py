@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billing_lakehouse.plans.sql_kpis import headline_kpis
 from billing_lakehouse.sinks import csv_export
-from billing_lakehouse.sinks.facts import PARTITION_COLUMN, partition_counts, publish_facts
+from billing_lakehouse.sinks.facts import PARTITION_COLUMN, partition_counts, publish_facts, stage_fact
 from billing_lakehouse.sinks.republish import TABLE_SCHEMAS, republish_from_csv
 from billing_lakehouse.sinks.warehouse import Warehouse, layer_for
 
@@ -75,6 +75,28 @@ def test_partitioned_facts_prune_and_sort(spark, tmp_path):
                 assert ids == sorted(ids)
 
 
+def test_fact_rows_are_computed_once_and_move_without_code_texts(spark, tmp_path):
+    rows, texts = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(value, seen):
+        seen.add(1)
+        return value
+
+    patient = F.udf(lambda v: counted(v, rows), "string").asNondeterministic()
+    text = F.udf(lambda v: counted(v, texts), "string").asNondeterministic()
+    codes = spark.createDataFrame([("1", "Lab", "Blood test", "Active"), ("1", "Lab", "Older blood test", "Deleted")],
+                                  "procedurecode string, procedure_code_category string, procedure_description string, code_status string")
+    fact = _fact(spark).select(
+        "transactionid", F.when(F.col("transactionid") != "T5", "1").alias("procedurecode"), text(F.lit("x")).alias("cpt_description"),
+        F.lit("Lab").alias("cpt_category"), patient("unified_patient_id").alias("unified_patient_id"), "transaction_date")
+    staged = stage_fact(Warehouse(spark, str(tmp_path / "wh")), "fact_transactions", fact, codes)
+    assert (staged.rows, rows.value, texts.value) == (32, 32, 0)
+    written = spark.read.parquet(staged.path)
+    assert written.columns == [*fact.columns, PARTITION_COLUMN]
+    assert {r.transactionid: r.cpt_description for r in written.collect()} == {
+        f"T{i}": None if i == 5 else "Blood test" for i in range(32)}
+
+
 def test_csv_round_trip(spark, tmp_path):
     rows = [("a,b", 'say "hi"', "line1\nline2", 1.5, dt.date(2024, 1, 2)),
             ("", None, "x", float("nan"), None)]
