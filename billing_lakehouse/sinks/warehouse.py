@@ -88,6 +88,8 @@ class Warehouse:
             out = out.sortWithinPartitions(*order)
         writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write
         writer = writer.mode("errorifexists").format(self.fmt)
+        if self.fmt in ("parquet", "orc"):
+            writer = writer.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.save(path)

@@ -48,6 +48,11 @@ def test_uncommitted_stage_is_invisible(spark, tmp_path):
     assert wh.read("dim_a").count() == 1
 
 
+def test_published_tables_are_stored_with_zstd(spark, tmp_path):
+    staged = Warehouse(spark, str(tmp_path / "wh")).save(spark.createDataFrame([(1,)], "x int"), "dim_a")
+    assert all(".zstd." in f for f in os.listdir(staged.path) if f.endswith(".parquet"))
+
+
 def _fact(spark):
     days = [dt.datetime(2024, 1, d % 3 + 1, 9) for d in range(30)] + [None, None]
     return spark.createDataFrame(
