@@ -90,16 +90,11 @@ def run_layers(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: War
         "fact_claims": gold.fact_claims(claims, history, dims["dim_providers"],
                                         dims["dim_procedures"]),
     }
-    fact_paths = {}
-    for name, df in facts.items():
-        s = stage_fact(warehouse, name, df, codes)
-        staged.append(s)
-        fact_paths[name] = s.path
+    staged += [stage_fact(warehouse, name, df, codes) for name, df in facts.items()]
 
     gold_tables = {s.table_name: spark.read.parquet(s.path) for s in staged if s.layer == "gold"}
     stage(column_audit(gold_tables), "column_audit", "gold")
-    fact_tx = spark.read.parquet(fact_paths["fact_transactions"])
-    fact_cl = spark.read.parquet(fact_paths["fact_claims"])
+    fact_tx, fact_cl = gold_tables["fact_transactions"], gold_tables["fact_claims"]
     headline = {
         "kpi_total_revenue": kpis.total_revenue(fact_tx),
         "kpi_revenue_by_hospital": kpis.revenue_by_hospital(fact_tx),
