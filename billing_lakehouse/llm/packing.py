@@ -11,8 +11,10 @@ lengths that are powers of two, which need no padding.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,20 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEQUENCES_PER_TASK = 1 << 36
-#: A single space between two visible characters: the text after it is tokenized on its own.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_SPACES = re.compile(r"\s\s")
+#: White space and other characters, as the tokenizer tells them apart.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 #: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _WRITTEN = dict(zip(sorted({*range(256)} - _VISIBLE), range(256, 512)))
+#: The same for each Latin letter beyond ASCII.
+_LETTERS = {c: chr(c).encode().decode("latin-1").translate(_WRITTEN) for c in range(128, 0x250)}
 
 
 class WordTokens(dict):
-    """The token ids of words that follow a space, as little-endian 32-bit numbers.
+    """The token ids of words, as little-endian 32-bit numbers.
 
-    A byte-level tokenizer starts a new group of characters at every single space between visible ones, so a
-    text's ids are those of its words in a row and each distinct word is encoded once. Words of up to 64
-    characters are remembered, at most 2**19 at a time; this bounds memory and changes no id.
+    A byte-level tokenizer starts a new group of characters where white space begins, and again at its last
+    character. Outside of wide white space, a text's ids are therefore those of its words in a row, and each
+    distinct word is encoded once. A word follows a space, which is not written, or starts with its line break.
+    Words of up to 64 characters are remembered, at most 2**19 at a time; this bounds memory and changes no id.
     """
 
     def __init__(self, path: str):
@@ -45,6 +51,9 @@ class WordTokens(dict):
         self._encoder = Tokenizer.from_file(path)
         self._model = self._encoder.model
         self._marks: dict[str, bytes] = {}
+        added = "|".join(re.escape(t.content) for t in self._encoder.get_added_tokens_decoder().values()) or r"\Z"
+        #: White space that may be joined to one token, with what follows: three or more, or two before an end.
+        self._wide = re.compile(f"({_SPACE}{{3,}}{_OTHER}*|{_SPACE}{{2}}(?:\\Z|(?:{added}){_OTHER}*))")
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self._encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -53,7 +62,7 @@ class WordTokens(dict):
         letters = word.rstrip(string.punctuation)
         marks = word[len(letters):]
         if not letters.isalpha() or max(letters) > "\u024f" or len(marks) > 3:
-            ids = self._encoded(" " + word)
+            ids = self._encoded(word if word.startswith("\n") else " " + word)
         elif marks:
             # Marks after a letter are a group of their own.
             if marks not in self._marks:
@@ -61,17 +70,29 @@ class WordTokens(dict):
             ids = self[letters] + self._marks[marks]
         else:
             # Latin letters are one group, which the model takes directly.
-            written = f" {word}".encode().decode("latin-1").translate(_WRITTEN)
-            ids = np.array([t.id for t in self._model.tokenize(written)], "<u4").tobytes()
+            tokens = self._model.tokenize("\u0120" + (word if word.isascii() else word.translate(_LETTERS)))
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         if len(word) <= 64:
             if len(self) >= 1 << 19:
+                # The words that came first are the frequent ones.
+                kept = dict(itertools.islice(self.items(), 1 << 18))
                 self.clear()
+                self.update(kept)
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, *words = _CUT.split(text)
+        if not _SPACES.search(text):
+            return self._words(text)
+        usual, *others = self._wide.split(text)
+        ids = [self._words(usual)]
+        for wide, usual in zip(others[::2], others[1::2]):
+            ids += self._encoded(wide), self._words(usual)
+        return b"".join(ids)
+
+    def _words(self, text: str) -> bytes:
+        first, *words = text.replace("\n", " \n").split(" ")
         return self._encoded(first) + b"".join(map(self.__getitem__, words))
 
 

@@ -132,6 +132,14 @@ def test_words_are_encoded_like_whole_texts(spark, sf001):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text[:80])
 
 
+def test_words_are_encoded_once_at_line_breaks():
+    words = packing.WordTokens(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    words.encode("one red blue.\nGreen")
+    known = set(words)
+    words.encode("one blue. red\nGreen")
+    assert set(words) == known
+
+
 def test_packing_round_trip(spark, odd_docs):
     from tokenizers import Tokenizer
 
