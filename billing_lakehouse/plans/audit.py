@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.conform import union_by_name
-from ..sinks.warehouse import Warehouse
+from ..sinks.warehouse import StagedTable, Warehouse
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
@@ -27,9 +29,19 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
                     "row_count", "_c.null_count"))
 
 
-def column_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """The column profile of every table in a table set."""
-    return union_by_name([column_profile(n, df) for n, df in tables.items()])
+def column_audit(tables: dict[str, DataFrame], written: Iterable[StagedTable] = ()) -> DataFrame:
+    """The column profile of every table in a table set.
+
+    Those of ``tables`` that are also in ``written`` are not read again if their nulls were counted as they were written.
+    """
+    counted = {s.table_name: s for s in written if s.nulls is not None}
+    profiles = [column_profile(n, df) for n, df in tables.items() if n not in counted]
+    known = [(n, c, t, counted[n].rows, counted[n].nulls[c]) for n, df in tables.items() if n in counted for c, t in df.dtypes]
+    if known:
+        spark = next(iter(tables.values())).sparkSession
+        profiles.append(spark.createDataFrame(
+            known, "table_name string, column_name string, data_type string, row_count bigint, null_count bigint"))
+    return union_by_name(profiles)
 
 
 def warehouse_type(dtype: T.DataType) -> str:

@@ -18,17 +18,23 @@ CHECKED_IDS = {"patients": PATIENT_ALIASES["patientid"], "encounters": ("Encount
 
 
 def _ids(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """Each hospital's distinct record ids; rows of no hospital are left out."""
+    """The hospital and record id of each row; rows that lack one of them are left out."""
     record = F.coalesce(*[F.col(n) for n in names if n in df.columns])
-    return df.select("source_db", record.alias("id")).where("source_db IS NOT NULL AND id IS NOT NULL").distinct()
+    return df.select("source_db", record.alias("id")).where("source_db IS NOT NULL AND id IS NOT NULL")
 
 
 def lost_records(earlier: dict[str, DataFrame], delivery: dict[str, DataFrame]) -> DataFrame:
-    """``(source_db, table_name, earlier_ids, missing_ids)``: how many earlier records were not delivered again."""
+    """``(source_db, table_name, earlier_ids, missing_ids)``: how many earlier records were not delivered again.
+
+    The ids of both deliveries are grouped together, so each is shuffled once and none is sorted.
+    """
     def compared(table: str) -> DataFrame:
-        again = _ids(delivery[table], CHECKED_IDS[table]).withColumn("again", F.lit(True))
-        return (_ids(earlier[table], CHECKED_IDS[table]).join(again, ["source_db", "id"], "left")
-                .groupBy("source_db").agg(F.count("*").alias("earlier_ids"), F.count_if(F.col("again").isNull()).alias("missing_ids"))
+        sides = [_ids(tables[table], CHECKED_IDS[table]).withColumn("again", F.lit(again))
+                 for tables, again in ((earlier, False), (delivery, True))]
+        records = sides[0].unionByName(sides[1]).groupBy("source_db", "id").agg(
+            F.max(~F.col("again")).alias("before"), F.max("again").alias("again"))
+        return (records.where("before").groupBy("source_db")
+                .agg(F.count("*").alias("earlier_ids"), F.count_if(~F.col("again")).alias("missing_ids"))
                 .select("source_db", F.lit(table).alias("table_name"), "earlier_ids", "missing_ids"))
     return reduce(DataFrame.unionByName, map(compared, CHECKED_IDS))
 

@@ -60,7 +60,7 @@ def run_layers(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: War
     staged: list[StagedTable] = []
 
     def stage(df: DataFrame, name: str, layer: str) -> DataFrame:
-        s = warehouse.stage(df, name, layer)
+        s = warehouse.stage(df, name, layer, count_nulls=layer == "gold")
         staged.append(s)
         return spark.read.parquet(s.path)
 
@@ -90,10 +90,10 @@ def run_layers(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: War
         "fact_claims": gold.fact_claims(claims, history, dims["dim_providers"],
                                         dims["dim_procedures"]),
     }
-    staged += [stage_fact(warehouse, name, df, codes) for name, df in facts.items()]
+    staged += [stage_fact(warehouse, name, df, codes, count_nulls=True) for name, df in facts.items()]
 
     gold_tables = {s.table_name: spark.read.parquet(s.path) for s in staged if s.layer == "gold"}
-    stage(column_audit(gold_tables), "column_audit", "gold")
+    stage(column_audit(gold_tables, staged), "column_audit", "gold")
     fact_tx, fact_cl = gold_tables["fact_transactions"], gold_tables["fact_claims"]
     headline = {
         "kpi_total_revenue": kpis.total_revenue(fact_tx),

@@ -9,6 +9,8 @@ from billing_lakehouse.plans.model import BillingModel
 from billing_lakehouse.plans.reports import referential_integrity
 from billing_lakehouse.sinks.warehouse import Warehouse
 
+from .plans import plan_text
+
 
 def _tables(spark):
     rows = [(1, "", float("nan"), None), (None, None, 1.5, None), (3, "x", None, None)]
@@ -22,6 +24,16 @@ def test_column_audit(spark):
         ("visits", "day", "date", 3, 3), ("none", "flag", "boolean", 0, 0), ("none", "at", "timestamp_ntz", 0, 0)}
 
 
+def test_audit_of_written_tables_reads_none_of_them(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    staged = [wh.stage(df, name, "gold", partition_by="day" if name == "visits" else None, count_nulls=True)
+              for name, df in _tables(spark).items()]
+    tables = {s.table_name: spark.read.parquet(s.path) for s in staged}
+    audit = column_audit(tables, staged)
+    assert "Scan parquet" not in plan_text(audit)
+    assert sorted(map(tuple, audit.collect())) == sorted(map(tuple, column_audit(tables).collect()))
+
+
 def test_publication_manifest(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     tables = _tables(spark)

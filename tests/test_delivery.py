@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from billing_lakehouse.plans.bronze import bronze_tables
-from billing_lakehouse.plans.delivery import publish_delivery
+from billing_lakehouse.plans.delivery import CHECKED_IDS, lost_records, publish_delivery
 from billing_lakehouse.plans.pipeline import run_layers
 from billing_lakehouse.sinks.warehouse import Warehouse
 from billing_lakehouse.sources.tables import RAW_TABLES, read_tables
 
+from .plans import plan_text
+
+
+def test_records_are_compared_without_a_join(spark):
+    def delivery(rows):
+        made = spark.createDataFrame(rows, "source_db string, id string")
+        return {table: made.withColumnRenamed("id", names[0]) for table, names in CHECKED_IDS.items()}
+    lost = lost_records(delivery([("a", "1"), ("a", "1"), ("a", "2"), ("b", "1"), ("b", None), (None, "3")]),
+                        delivery([("a", "2"), ("a", "2"), ("a", "4"), ("b", "2"), ("c", "1"), (None, "1")]))
+    assert sorted(map(tuple, lost.collect())) == sorted(
+        row for table in CHECKED_IDS for row in (("a", table, 2, 1), ("b", table, 1, 1)))
+    assert "Join" not in plan_text(lost)
+
 
 def test_a_hospital_with_lost_records_is_held(spark, data_dir, warehouse):
     raw = read_tables(spark, f"{data_dir}/sf0.001", RAW_TABLES)
